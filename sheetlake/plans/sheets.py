@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import any_date_trimmed, iso_date, iso_date_trimmed, month_start
+from ..functions.dates import ISO_SHAPE, any_date_trimmed, iso_date, iso_date_trimmed, month_start
 from ..operators import charts
 from ..operators.profile import profile, profile_approx
 from ..session import fresh_folder, read_table
@@ -121,7 +121,7 @@ def order_duplicates_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_reason(c) -> F.Column:
     """Why an order date is or is not a well-formed YYYY-MM-DD date."""
     col = F.col(c)
-    shaped = col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    shaped = col.rlike(ISO_SHAPE)
     return (F.when(col.isNull(), F.lit("null"))
             .when(F.trim(col) == "", F.lit("blank"))
             .when(iso_date(col).isNotNull(), F.lit("ok"))

@@ -113,19 +113,24 @@ def read_record(data: bytes, i: int) -> tuple[list[bytes], int]:
     return fields, n
 
 
-def unique_names(names: list[str]) -> list[str]:
+def unique_names(names: list[str], blank: set[int] | frozenset = frozenset()) -> list[str]:
     """Make header names unique the way the catalogue shows them.
 
-    A name seen before becomes ``name.k`` for the first ``k`` (counting on
-    from the last suffix given to that name) whose result is not already a
-    name in the header: ``a,a,a.1`` gives ``a, a.2, a.1``.
+    ``blank`` holds the positions whose name was empty and became
+    ``Unnamed: i``. Given names are settled first, then the blank ones, so a
+    given name keeps its text. A name seen before becomes ``name.k`` for the
+    first ``k`` (counting on from the last suffix given to that name) whose
+    result is not already a name in the header: ``a,a,a.1`` gives
+    ``a, a.2, a.1``.
     """
     out = list(names)
     present: dict[str, int] = {}
     for name in out:
         present[name] = present.get(name, 0) + 1
     next_suffix: dict[str, int] = {}
-    for i, name in enumerate(names):
+    order = [i for i in range(len(out)) if i not in blank] + sorted(blank)
+    for i in order:
+        name = names[i]
         if name not in next_suffix:
             next_suffix[name] = 1
             continue
@@ -144,12 +149,16 @@ def unique_names(names: list[str]) -> list[str]:
 def name_fields(raw: list[bytes]) -> list[str]:
     """Decode header fields strictly and fill blank names."""
     names = []
+    blank = set()
     for pos, b in enumerate(raw):
         if b"\x00" in b:
             raise UnicodeDecodeError("utf-8", b, 0, 1, "NUL byte: UTF-16 text")
         s = b.decode("utf-8")
-        names.append(s if s != "" else f"Unnamed: {pos}")
-    return unique_names(names)
+        if s == "":
+            blank.add(pos)
+            s = f"Unnamed: {pos}"
+        names.append(s)
+    return unique_names(names, blank)
 
 
 @dataclass

@@ -175,10 +175,14 @@ def header_from_cells(cells: dict[int, str]) -> list[str]:
         return []
     width = max(cells) + 1
     names = []
+    blank = set()
     for i in range(width):
         v = cells.get(i)
-        names.append(v if v not in (None, "") else f"Unnamed: {i}")
-    return unique_names(names)
+        if v in (None, ""):
+            blank.add(i)
+            v = f"Unnamed: {i}"
+        names.append(v)
+    return unique_names(names, blank)
 
 
 def read_header(data: bytes | None) -> tuple[bool, list[str], str | None]:
