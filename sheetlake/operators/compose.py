@@ -106,12 +106,13 @@ def custom_table(tables: dict[str, DataFrame], spec: str,
     return out.select(*picks)
 
 
-def resolve_requests(requests: DataFrame, columns: DataFrame) -> DataFrame:
+def resolve_requests(requests: DataFrame, columns: DataFrame, with_column: bool = False) -> DataFrame:
     """Mark each token of each request found, ambiguous, unknown or duplicate.
 
     ``requests`` has ``request_id`` and ``column_spec``; ``columns`` is the
     exploded catalogue ``(table_name, column_name)``. Names compare exactly.
-    Returns ``(request_id, position, token, status, table_name)``.
+    Returns ``(request_id, position, token, status, table_name)``, and with
+    ``with_column`` also ``column_name``: the column a found token names.
     """
     toks = (requests.select("request_id", spec_tokens(F.col("column_spec")).alias("toks"))
             .select("request_id", "toks", F.posexplode("toks").alias("i", "token"))
@@ -138,8 +139,13 @@ def resolve_requests(requests: DataFrame, columns: DataFrame) -> DataFrame:
              .when(F.col("n_holders") == 1, F.col("holder"))
              .when(F.col("n_holders") > 1, F.lit(None))
              .when(F.coalesce("q_found", F.lit(False)), F.col("q_table")))
+    column = (F.when(F.col("dup"), F.lit(None))
+              .when(F.col("n_holders") == 1, F.col("token"))
+              .when(F.col("n_holders") > 1, F.lit(None))
+              .when(F.coalesce("q_found", F.lit(False)), F.col("q_column")))
+    extra = [column.cast("string").alias("column_name")] if with_column else []
     return j.select("request_id", "position", "token", status.alias("status"),
-                    table.cast("string").alias("table_name"))
+                    table.cast("string").alias("table_name"), *extra)
 
 
 def summarize_requests(requests: DataFrame, resolved: DataFrame) -> DataFrame:

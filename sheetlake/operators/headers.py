@@ -15,13 +15,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from ..functions import names
 from ..sources import csvtext, xlsx
 
 HEAD_BYTES = 65536
 
-HEADER_TYPE = "readable boolean, columns array<string>, error string"
+HEADER_TYPE = StructType([
+    StructField("readable", BooleanType()),
+    StructField("columns", ArrayType(StringType())),
+    StructField("error", StringType()),
+])
 
 # Latin-1 text of the head: one character per byte, so byte patterns can be
 # matched by Spark's regular expressions.
