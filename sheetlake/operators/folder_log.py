@@ -20,6 +20,16 @@ CATALOG_COLUMNS = ["filename", "table_name", "size", "modified", "submission_id"
                    "columns", "n_columns"]
 
 
+def epoch_micros(ts: F.Column) -> F.Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time (no time zone involved)."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
+def hour_start(ts: F.Column) -> F.Column:
+    """A wall-clock time cut to its hour, as a wall-clock time (no time zone involved)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def event_order() -> F.Column:
     return F.struct("event_ts", "seq", "event_id")
 
@@ -73,7 +83,7 @@ def file_stats(last: DataFrame) -> DataFrame:
     return (present_files(last)
             .select("filename", F.col("size_bytes").alias("size"),
                     F.col("event_ts").alias("modified"),
-                    (F.unix_micros(F.col("event_ts").cast("timestamp")) / 1e6).alias("modified_epoch")))
+                    (epoch_micros(F.col("event_ts")) / 1e6).alias("modified_epoch")))
 
 
 def delete_outcomes(events: DataFrame) -> DataFrame:
@@ -111,4 +121,5 @@ def version_history(events: DataFrame) -> DataFrame:
 
 def as_of(events: DataFrame, moment) -> DataFrame:
     """The log cut at an event time: events with ``event_ts <= moment``."""
-    return events.where(F.col("event_ts") <= F.lit(moment).cast("timestamp_ntz"))
+    text = moment.isoformat(sep=" ") if hasattr(moment, "isoformat") else str(moment)
+    return events.where(F.col("event_ts") <= F.lit(text).cast("timestamp_ntz"))

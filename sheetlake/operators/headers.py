@@ -18,6 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from ..functions import names
+from ..session import spread
 from ..sources import csvtext, xlsx
 
 HEAD_BYTES = 65536
@@ -53,6 +54,11 @@ def _read_headers(kind: pd.Series, data: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"readable": readable, "columns": columns, "error": errors})
 
 
+# Declared non-deterministic so that the optimizer never copies the call into
+# a filter it pushes below a shuffle: each file's header is read exactly once.
+_read_headers = _read_headers.asNondeterministic()
+
+
 def header_input(content: Column, csv: Column) -> Column:
     """The bytes a header read needs: a CSV's head when it is enough, else all."""
     head = F.substring(content, 1, HEAD_BYTES)
@@ -82,8 +88,10 @@ def header_index(uploaded: DataFrame) -> DataFrame:
     """``(submission_id, readable, columns)`` for every submitted CSV or workbook
     with content, by the extension of its stored name."""
     sn = names.stored_name(F.col("filename"))
-    return (uploaded
-            .where(F.col("content").isNotNull() & names.accepted(sn))
-            .select("submission_id", read_header(sn, F.col("content")).alias("h"))
+    files = (uploaded.where(F.col("content").isNotNull() & names.accepted(sn))
+             .select("submission_id", sn.alias("stored_name"),
+                     header_input(F.col("content"), names.is_csv(sn)).alias("data")))
+    return (spread(files)
+            .select("submission_id", read_header(F.col("stored_name"), F.col("data")).alias("h"))
             .select("submission_id", F.col("h.readable").alias("readable"),
                     F.col("h.columns").alias("columns")))

@@ -54,10 +54,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     an unset folder is an error, since a machine-local folder would not be
     seen by the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -98,3 +99,20 @@ def local_path(path: str) -> str:
 
 
 
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input gives fewer tasks.
+
+    Per-file Python work (reading headers, parsing rows) is as parallel as the
+    tasks that run it. A large input already comes in many splits and is left
+    as it is; a small one (a single file or row group) is dealt round-robin
+    over the cores with one shuffle. Streams keep their own micro-batch
+    splits.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -140,3 +140,19 @@ def test_rows_loading(spark, folder):
     cat = brute.catalog(d(folder))
     got = {r.filename: (r.table_name, r.n_rows) for r in tables.view_row_counts(spark, d(folder)).collect()}
     assert got == {fn: (c["table_name"], counts.get(fn)) for fn, c in cat.items()}
+
+
+def test_wall_clock_results_ignore_the_session_time_zone(spark):
+    from sheetlake.plans import streams
+    data = d("odd")
+    before = sorted(tuple(r) for r in catalog.file_stats(spark, data).collect())
+    hours = sorted(tuple(r) for r in streams.folder_activity_hourly_stream(spark, data).collect())
+    as_of = sorted(r.filename for r in catalog.catalog_as_of(spark, data).collect())
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert sorted(tuple(r) for r in catalog.file_stats(spark, data).collect()) == before
+        assert sorted(tuple(r) for r in streams.folder_activity_hourly_stream(spark, data).collect()) == hours
+        assert sorted(r.filename for r in catalog.catalog_as_of(spark, data).collect()) == as_of
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
