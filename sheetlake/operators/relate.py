@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, ShortType, StringType
 
+from ..session import materialize
+
 CANDIDATE_COLUMNS = ["left_table", "left_column", "right_table", "right_column",
                      "distinct_left", "overlap", "containment", "name_match"]
 
@@ -68,7 +70,7 @@ def inclusion_candidates(cell_rows: DataFrame) -> DataFrame:
     """
     per_value = (cell_rows.groupBy("family", "value", "table", "column")
                  .agg(F.count(F.lit(1)).alias("mult")))
-    per_value = per_value.checkpoint()
+    per_value = materialize(per_value, "value-sets")
     stats = (per_value.groupBy("family", "table", "column")
              .agg(F.count(F.lit(1)).alias("ndv"), F.max("mult").alias("max_mult")))
     index = (per_value.groupBy("family", "value")
@@ -127,7 +129,8 @@ def components(tables: DataFrame, edges: DataFrame) -> DataFrame:
         spread = (und.join(labels.withColumnRenamed("table_name", "src"), "src")
                   .select(F.col("dst").alias("table_name"), "component"))
         new = (labels.unionByName(spread).groupBy("table_name")
-               .agg(F.min("component").alias("component"))).checkpoint()
+               .agg(F.min("component").alias("component")))
+        new = materialize(new, "components")
         changed = new.join(labels.withColumnRenamed("component", "old"), "table_name") \
             .where(F.col("component") != F.col("old")).limit(1).count()
         labels = new
@@ -145,7 +148,8 @@ def shortest_paths(tables: DataFrame, edges: DataFrame) -> DataFrame:
     """
     e = edges.select("src", "dst").distinct().where(F.col("src") != F.col("dst"))
     known = e.select(F.col("src").alias("from_table"), F.col("dst").alias("to_table"),
-                     F.lit(1).alias("hops")).checkpoint()
+                     F.lit(1).alias("hops"))
+    known = materialize(known, "paths")
     frontier = known
     n = tables.count()
     for hop in range(2, n + 1):
@@ -153,9 +157,10 @@ def shortest_paths(tables: DataFrame, edges: DataFrame) -> DataFrame:
                 .select("from_table", F.col("dst").alias("to_table"))
                 .where(F.col("from_table") != F.col("to_table")).distinct())
         new = step.join(known, ["from_table", "to_table"], "left_anti") \
-            .withColumn("hops", F.lit(hop)).checkpoint()
+            .withColumn("hops", F.lit(hop))
+        new = materialize(new, "paths")
         if new.limit(1).count() == 0:
             break
-        known = known.unionByName(new).checkpoint()
+        known = materialize(known.unionByName(new), "paths")
         frontier = new
     return known.select("from_table", "to_table", F.col("hops").cast("int").alias("hops"))

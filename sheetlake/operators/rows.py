@@ -13,6 +13,7 @@ when it is small and shuffles otherwise.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,20 +22,25 @@ from pyspark.sql import functions as F
 from ..functions import names
 from ..sources import csvtext, xlsx
 
-ROW_SCHEMA = ("kind string, filename string, row_number long, position int, "
+ROW_SCHEMA = ("kind string, filename string, submission_id long, row_number long, position int, "
               "column_name string, value string")
 CELL_COLUMNS = ["filename", "row_number", "position", "column_name", "value"]
 BATCH_ROWS = 50000
+# Threads defining views at once on the driver.
+VIEW_THREADS = 8
 
 
 def _parse_files(batches):
     import pandas as pd
 
-    cols = {k: [] for k in ("kind", "filename", "row_number", "position", "column_name", "value")}
+    cols = {k: [] for k in ("kind", "filename", "submission_id", "row_number", "position",
+                            "column_name", "value")}
+    sid = None
 
     def emit(kind, fn, row, pos, name, value):
         cols["kind"].append(kind)
         cols["filename"].append(fn)
+        cols["submission_id"].append(sid)
         cols["row_number"].append(row)
         cols["position"].append(pos)
         cols["column_name"].append(name)
@@ -47,7 +53,8 @@ def _parse_files(batches):
         return out
 
     for pdf in batches:
-        for fn, fmt, header, content in zip(pdf["filename"], pdf["format"], pdf["columns"], pdf["content"]):
+        for fn, sid, fmt, header, content in zip(pdf["filename"], pdf["submission_id"], pdf["format"],
+                                                 pdf["columns"], pdf["content"]):
             header = list(header) if header is not None else []
             n = 0
             if content is not None and header:
@@ -90,7 +97,7 @@ def file_rows(catalog: DataFrame, uploaded: DataFrame) -> DataFrame:
     fmt = F.when(names.is_csv(F.col("filename")), F.lit("csv")).otherwise(F.lit("workbook"))
     files = (catalog.select("filename", "submission_id", "columns", fmt.alias("format"))
              .join(uploaded.select("submission_id", "content"), "submission_id", "left")
-             .select("filename", "format", "columns", "content"))
+             .select("filename", "submission_id", "format", "columns", "content"))
     return files.mapInPandas(_parse_files, ROW_SCHEMA)
 
 
@@ -118,14 +125,25 @@ def table_view(cell_rows: DataFrame, filename: str, columns: list[str]) -> DataF
     return wide.select("row_number", *[F.col(f"`{i + 1}`").alias(c) for i, c in enumerate(columns)])
 
 
-def register_views(spark: SparkSession, catalog: DataFrame, cell_rows: DataFrame) -> DataFrame:
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def register_views(spark: SparkSession, catalog: DataFrame, rows: DataFrame) -> DataFrame:
     """Register one temporary view per table name of the catalogue.
 
-    A table name held by several files is refused (not registered). The list
-    of files is catalogue metadata (one row per file), read on the driver.
+    ``rows`` are the parsed rows of :func:`file_rows`. A table name held by
+    several files is refused (not registered). Each view is one SQL definition
+    over a shared view of all cells, picking its file by submission id and
+    its columns by position, so defining it costs one parse on the driver.
+    The list of files is catalogue metadata (one row per file).
     Returns ``(table_name, filename, registered, reason)``.
     """
-    meta = catalog.select("table_name", "filename", "columns").collect()
+    base = f"sheetlake_cells_{uuid.uuid4().hex[:12]}"
+    (rows.where(F.col("kind") == "cell")
+     .select("submission_id", "row_number", "position", "value")
+     .createOrReplaceTempView(base))
+    meta = catalog.select("table_name", "filename", "submission_id", "columns").collect()
     holders: dict[str, list] = {}
     for r in meta:
         holders.setdefault(r.table_name, []).append(r)
@@ -141,11 +159,20 @@ def register_views(spark: SparkSession, catalog: DataFrame, cell_rows: DataFrame
 
     def define(item):
         t, r = item
-        quoted = t.replace("`", "``")
-        table_view(cell_rows, r.filename, list(r.columns)).createOrReplaceTempView(f"`{quoted}`")
+        if len({c.lower() for c in r.columns}) < len(r.columns):
+            # names that differ only in case cannot be columns of a SQL view;
+            # the DataFrame form keeps them (Spark resolves them by position)
+            cells = rows.where(F.col("kind") == "cell")
+            table_view(cells, r.filename, list(r.columns)).drop("row_number") \
+                .createOrReplaceTempView(_quote(t))
+        else:
+            picks = ", ".join(f"max(CASE WHEN position = {i + 1} THEN value END) AS {_quote(c)}"
+                              for i, c in enumerate(r.columns))
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quote(t)} AS SELECT {picks} FROM {base} "
+                      f"WHERE submission_id = {int(r.submission_id)} GROUP BY row_number")
         return (t, r.filename, True, None)
 
-    # defining a view is planning work on the driver; a few threads overlap it
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    # a view definition is planning work on the driver; a few threads overlap it
+    with ThreadPoolExecutor(max_workers=VIEW_THREADS) as pool:
         out += list(pool.map(define, todo))
     return spark.createDataFrame(out, "table_name string, filename string, registered boolean, reason string")

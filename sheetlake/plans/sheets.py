@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import ISO_SHAPE, any_date_trimmed, iso_date, iso_date_trimmed, month_start
 from ..operators import charts
 from ..operators.profile import profile, profile_approx
-from ..session import fresh_folder, read_table
+from ..session import fresh_folder, materialize, read_table
 
 SHEETS = ("sheet_customers", "sheet_products", "sheet_orders", "sheet_sales", "sheet_employees")
 
@@ -301,13 +301,11 @@ def approx_top_products(spark: SparkSession, data_dir: str, share: float = 0.01)
     """Product names on at least ``share`` of the order rows, with their counts.
 
     One pass over the orders: counts are combined inside each task and merged
-    once per name (exact), saved to the checkpoint folder, and the total is
+    once per name (exact), written to the checkpoint folder, and the total is
     summed from those per-name counts.
     """
-    from ..session import checkpoint_root
-    checkpoint_root(spark)
     o = _t(spark, data_dir, "sheet_orders").where(F.col("product_name").isNotNull())
-    counts = o.groupBy("product_name").agg(F.count(F.lit(1)).alias("est")).checkpoint()
+    counts = materialize(o.groupBy("product_name").agg(F.count(F.lit(1)).alias("est")), "product-counts")
     n = counts.agg(F.sum("est")).first()[0] or 0
     return counts.where(F.col("est") >= F.lit(n * share))
 

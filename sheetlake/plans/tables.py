@@ -33,7 +33,7 @@ def csv_rows_load(spark: SparkSession, data_dir: str) -> DataFrame:
     cat, written, folder = _rows_written(spark, data_dir, "csv")
     cells = rows_op.cells(written)
     rows_op.bad_records(written).write.parquet(f"{folder}/bad_records")
-    rows_op.register_views(spark, cat, cells).write.parquet(f"{folder}/views")
+    rows_op.register_views(spark, cat, written).write.parquet(f"{folder}/views")
     return cells
 
 

@@ -116,3 +116,14 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor never forces recomputing the inputs) and
+    computes ``df`` once; later steps read the written columns.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
