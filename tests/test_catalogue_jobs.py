@@ -156,3 +156,28 @@ def test_wall_clock_results_ignore_the_session_time_zone(spark):
         assert sorted(r.filename for r in catalog.catalog_as_of(spark, data).collect()) == as_of
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_views_registered_per_table_name(spark):
+    data = d("odd")
+    tables.csv_rows_load(spark, data).count()
+    cat = brute.catalog(data)
+    _, counts = brute.catalog_rows(data, kinds=(".csv",))
+    by_table = {}
+    for c in cat.values():
+        by_table.setdefault(c["table_name"], []).append(c)
+    registered = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    checked = 0
+    for t, cs in by_table.items():
+        if brute.extension(cs[0]["filename"]) != ".csv":
+            continue
+        if len(cs) > 1 or not cs[0]["columns"]:
+            continue
+        assert t in registered, t
+        if checked < 25:
+            quoted = "`" + t.replace("`", "``") + "`"
+            view = spark.sql(f"select * from {quoted}")
+            assert len(view.columns) == len(cs[0]["columns"])
+            assert view.count() <= counts[cs[0]["filename"]]
+            checked += 1
+    assert checked > 0
