@@ -89,21 +89,23 @@ def file_stats(last: DataFrame) -> DataFrame:
 def delete_outcomes(events: DataFrame) -> DataFrame:
     """Whether each delete found a file: the event before it, per name, is a put.
 
-    The previous event is looked up within (name, day) groups, and for the
-    first event of a group in a one-row-per-day summary of that name, so a
-    name holding a large share of all events is spread over its days instead
-    of one task.
+    The previous event is looked up within (name, hour) groups, and for the
+    first event of a group in a one-row-per-hour summary of that name, so a
+    name holding a large share of all events is spread over its hours
+    instead of one task; the summary of one name has at most one row per
+    hour of the log.
     """
-    ev = unique_events(events).withColumn("day", F.to_date("event_ts"))
-    in_day = Window.partitionBy("filename", "day").orderBy("event_ts", "seq", "event_id")
-    days = (ev.groupBy("filename", "day")
-            .agg(F.max_by(F.col("op"), event_order()).alias("day_last_op")))
-    by_day = Window.partitionBy("filename").orderBy("day")
-    days = days.select("filename", "day", F.lag("day_last_op").over(by_day).alias("before_day_op"))
-    prev = (ev.withColumn("prev_op", F.lag("op").over(in_day))
+    ev = unique_events(events).withColumn("bucket", hour_start(F.col("event_ts")))
+    in_bucket = Window.partitionBy("filename", "bucket").orderBy("event_ts", "seq", "event_id")
+    buckets = (ev.groupBy("filename", "bucket")
+               .agg(F.max_by(F.col("op"), event_order()).alias("bucket_last_op")))
+    by_bucket = Window.partitionBy("filename").orderBy("bucket")
+    buckets = buckets.select("filename", "bucket",
+                             F.lag("bucket_last_op").over(by_bucket).alias("before_bucket_op"))
+    prev = (ev.withColumn("prev_op", F.lag("op").over(in_bucket))
             .where(F.col("op") == "delete")
-            .join(days, ["filename", "day"], "left"))
-    before = F.coalesce(F.col("prev_op"), F.col("before_day_op"))
+            .join(buckets, ["filename", "bucket"], "left"))
+    before = F.coalesce(F.col("prev_op"), F.col("before_bucket_op"))
     return prev.select("event_id", "filename", "event_ts",
                        F.coalesce(before == "put", F.lit(False)).alias("existed"))
 
