@@ -52,53 +52,66 @@ def _parse_files(batches):
             v.clear()
         return out
 
+    def table_of(fmt, content):
+        """(header, iterator of (row_number, values or None)) or (None, None)."""
+        if content is None:
+            return None, None
+        if fmt == "csv":
+            head, records = csvtext.read_records(content)
+            if not head.readable or not head.columns:
+                return None, None
+            return head.columns, ((r.row_number, r.values) for r in records)
+        try:
+            header, rows = xlsx.read_table(content)
+        except xlsx.WorkbookError:
+            return None, None
+        if not header:
+            return None, None
+        return header, enumerate(rows, start=1)
+
     for pdf in batches:
-        for fn, sid, fmt, header, content in zip(pdf["filename"], pdf["submission_id"], pdf["format"],
-                                                 pdf["columns"], pdf["content"]):
-            header = list(header) if header is not None else []
+        for fn, sid, fmt, content in zip(pdf["filename"], pdf["submission_id"], pdf["format"],
+                                         pdf["content"]):
+            header, records = table_of(fmt, content)
+            if header is None:
+                emit("count", fn, None, None, None, None)
+                continue
+            for i, name in enumerate(header):
+                emit("column", fn, None, i + 1, name, None)
             n = 0
-            if content is not None and header:
-                if fmt == "csv":
-                    _, records = csvtext.read_records(content)
-                    for rec in records:
-                        n = rec.row_number
-                        if rec.values is None:
-                            emit("bad", fn, n, None, None, None)
-                        else:
-                            vals = rec.values
-                            for i, name in enumerate(header):
-                                emit("cell", fn, n, i + 1, name, vals[i] if i < len(vals) else None)
-                        if len(cols["kind"]) >= BATCH_ROWS:
-                            yield flush()
+            for n, vals in records:
+                if vals is None:
+                    emit("bad", fn, n, None, None, None)
                 else:
-                    try:
-                        _, rows = xlsx.read_table(content)
-                    except xlsx.WorkbookError:
-                        rows = None
-                    if rows is None:
-                        header = []
-                    else:
-                        for n, r in enumerate(rows, start=1):
-                            for i, name in enumerate(header):
-                                emit("cell", fn, n, i + 1, name, r[i] if i < len(r) else None)
-                            if len(cols["kind"]) >= BATCH_ROWS:
-                                yield flush()
-            emit("count", fn, n if header else None, None, None, None)
+                    for i, name in enumerate(header):
+                        emit("cell", fn, n, i + 1, name, vals[i] if i < len(vals) else None)
+                if len(cols["kind"]) >= BATCH_ROWS:
+                    yield flush()
+            emit("count", fn, n, None, None, None)
         yield flush()
 
 
-def file_rows(catalog: DataFrame, uploaded: DataFrame) -> DataFrame:
-    """Cells, bad records and row counts of every catalogue file.
+def file_rows(files: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """Header columns, cells, bad records and row counts of stored files.
 
-    ``kind`` is 'cell', 'bad' (a CSV record that is not UTF-8; it keeps its
-    row number) or 'count' (one per file; row_number is the number of data
-    records, null when the header is unreadable or empty).
+    ``files`` names the stored files ``(filename, submission_id)``; their
+    bytes come from ``uploaded`` by submission id. ``kind`` is 'column' (one
+    per header name, with its position), 'cell', 'bad' (a CSV record that is
+    not UTF-8; it keeps its row number) or 'count' (one per file; row_number
+    is the number of data records, null when the header is unreadable or
+    empty). The header is read by the same pass that reads the rows.
     """
     fmt = F.when(names.is_csv(F.col("filename")), F.lit("csv")).otherwise(F.lit("workbook"))
-    files = (catalog.select("filename", "submission_id", "columns", fmt.alias("format"))
-             .join(uploaded.select("submission_id", "content"), "submission_id", "left")
-             .select("filename", "submission_id", "format", "columns", "content"))
-    return files.mapInPandas(_parse_files, ROW_SCHEMA)
+    staged = (files.select("filename", "submission_id", fmt.alias("format"))
+              .join(uploaded.select("submission_id", "content"), "submission_id", "left")
+              .select("filename", "submission_id", "format", "content"))
+    return staged.mapInPandas(_parse_files, ROW_SCHEMA)
+
+
+def header_columns(rows: DataFrame) -> DataFrame:
+    """``(filename, submission_id, position, column_name)`` of the parsed files."""
+    return (rows.where(F.col("kind") == "column")
+            .select("filename", "submission_id", "position", "column_name"))
 
 
 def cells(rows: DataFrame) -> DataFrame:
@@ -129,11 +142,12 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def register_views(spark: SparkSession, catalog: DataFrame, rows: DataFrame) -> DataFrame:
-    """Register one temporary view per table name of the catalogue.
+def register_views(spark: SparkSession, files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Register one temporary view per table name of the stored files.
 
-    ``rows`` are the parsed rows of :func:`file_rows`. A table name held by
-    several files is refused (not registered). Each view is one SQL definition
+    ``files`` is ``(filename, table_name)``; ``rows`` are the parsed rows of
+    :func:`file_rows`. A table name held by several files is refused (not
+    registered). Each view is one SQL definition
     over a shared view of all cells, picking its file by submission id and
     its columns by position, so defining it costs one parse on the driver.
     The list of files is catalogue metadata (one row per file).
@@ -143,7 +157,11 @@ def register_views(spark: SparkSession, catalog: DataFrame, rows: DataFrame) ->
     (rows.where(F.col("kind") == "cell")
      .select("submission_id", "row_number", "position", "value")
      .createOrReplaceTempView(base))
-    meta = catalog.select("table_name", "filename", "submission_id", "columns").collect()
+    heads = (header_columns(rows).groupBy("filename", "submission_id")
+             .agg(F.array_sort(F.collect_list(F.struct("position", "column_name"))).alias("h"))
+             .select("filename", "submission_id", F.col("h.column_name").alias("columns")))
+    meta = (files.select("filename", "table_name").join(heads, "filename", "left")
+            .select("table_name", "filename", "submission_id", "columns").collect())
     holders: dict[str, list] = {}
     for r in meta:
         holders.setdefault(r.table_name, []).append(r)
