@@ -169,11 +169,16 @@ def _rows_of_sheet(sheet: bytes, shared: list[str]):
         raise WorkbookError(str(e)) from e
 
 
+def _filled(cells: dict[int, str]) -> list[int]:
+    return [i for i, v in cells.items() if v not in (None, "")]
+
+
 def header_from_cells(cells: dict[int, str]) -> list[str]:
-    """Header names from the header row's cells, column A to the last filled one."""
-    if not cells:
+    """Header names from the header row's cells, column A to the last non-empty one."""
+    filled = _filled(cells)
+    if not filled:
         return []
-    width = max(cells) + 1
+    width = max(filled) + 1
     names = []
     blank = set()
     for i in range(width):
@@ -191,7 +196,8 @@ def read_header(data: bytes | None) -> tuple[bool, list[str], str | None]:
         return False, [], "no content"
     try:
         for _, cells in iter_rows(data):
-            return True, header_from_cells(cells), None
+            if _filled(cells):
+                return True, header_from_cells(cells), None
         return True, [], None
     except WorkbookError as e:
         return False, [], f"not a readable workbook: {e}"
@@ -208,10 +214,9 @@ def read_table(data: bytes):
     columns: list[str] = []
     rows: list[list[str | None]] = []
     for _, cells in it:
-        if not columns and not rows:
-            columns = header_from_cells(cells)
-            if not columns:
-                break
+        if not columns:
+            if _filled(cells):
+                columns = header_from_cells(cells)
             continue
         rows.append([cells.get(i) for i in range(len(columns))])
     return columns, rows

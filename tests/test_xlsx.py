@@ -76,3 +76,10 @@ def test_writer_round_trip():
 def test_column_letters():
     for i in (0, 25, 26, 701, 702, 16383):
         assert xlsx.column_index(xlsx.column_letters(i)) == i
+
+
+def test_header_ignores_empty_text_cells():
+    data = book(f'<row r="1">{s("A1", "")}</row><row r="2">{s("A2", "a")}{s("B2", "b")}{s("C2", "")}</row>'
+                f'<row r="3">{n("A3", "1")}{s("B3", "")}</row>')
+    assert xlsx.read_header(data) == (True, ["a", "b"], None)
+    assert xlsx.read_table(data) == (["a", "b"], [["1", ""]])
