@@ -31,10 +31,6 @@ def spec_tokens(spec: Column) -> Column:
     return F.filter(parts, lambda t: t != "")
 
 
-def _holders(tables: dict[str, DataFrame], name: str) -> list[str]:
-    return sorted(t for t, df in tables.items() if name in df.columns)
-
-
 def _route(edges: list[tuple[str, str, str, str]], base: str, target: str):
     """Shortest directed chain of edges from ``base`` to ``target`` (BFS)."""
     frontier = [(base, [])]
@@ -66,46 +62,46 @@ def custom_table(tables: dict[str, DataFrame], spec: str,
         raise ColumnRequestError("no column names given")
     if len(set(names)) != len(names):
         raise ColumnRequestError(f"repeated names in {names}")
-    wanted: list[tuple[str, list[str]]] = []
-    for n in names:
-        if n in {c for df in tables.values() for c in df.columns}:
-            wanted.append((n, _holders(tables, n)))
-        elif "." in n and n.rsplit(".", 1)[0] in tables and n.rsplit(".", 1)[1] in tables[n.rsplit(".", 1)[0]].columns:
-            wanted.append((n, [n.rsplit(".", 1)[0]]))
-        else:
-            raise ColumnRequestError(f"unknown column {n!r}")
+    wanted = [(n, _candidates(tables, n)) for n in names]
     counts: dict[str, int] = {}
-    for _, hs in wanted:
-        for h in hs:
-            counts[h] = counts.get(h, 0) + 1
+    for _, cands in wanted:
+        for t, _ in cands:
+            counts[t] = counts.get(t, 0) + 1
     best = max(counts.values())
     base = sorted(t for t, c in counts.items() if c == best)[0]
-    if best == len(wanted):
-        return tables[base].select(*[F.col(f"`{n.rsplit('.', 1)[-1]}`").alias(n) if "." in n and n not in tables[base].columns
-                                     else F.col(f"`{n}`") for n, _ in wanted])
-    edges = edges or []
     out = tables[base].alias(base)
-    joined: dict[str, str] = {base: base}
+    joined = {base}
     picks = []
-    for n, hs in wanted:
-        col = n.rsplit(".", 1)[-1] if n not in tables[base].columns and "." in n else n
-        if base in hs:
-            picks.append(F.col(f"`{base}`.`{col}`").alias(n))
+    for n, cands in wanted:
+        own = [c for t, c in cands if t == base]
+        if own:
+            picks.append(F.col(f"`{base}`.`{own[0]}`").alias(n))
             continue
-        routes = [(len(r), h, r) for h in hs for r in [_route(edges, base, h)] if r is not None]
+        routes = [(len(r), t, c, r) for t, c in cands for r in [_route(edges or [], base, t)] if r is not None]
         if not routes:
             raise ColumnRequestError(f"no detected key leads from {base} to a table holding {n!r}")
-        _, holder, route = min(routes, key=lambda x: (x[0], x[1]))
+        _, holder, col, route = min(routes, key=lambda x: (x[0], x[1]))
         for src, dst, lc, rc in route:
-            if dst in joined:
-                continue
-            right = tables[dst].alias(dst)
-            out = out.join(right, F.col(f"`{src}`.`{lc}`") == F.col(f"`{dst}`.`{rc}`"), "left")
-            joined[dst] = dst
+            if dst not in joined:
+                out = out.join(tables[dst].alias(dst), F.col(f"`{src}`.`{lc}`") == F.col(f"`{dst}`.`{rc}`"), "left")
+                joined.add(dst)
         picks.append(F.col(f"`{holder}`.`{col}`").alias(n))
     return out.select(*picks)
 
 
+def _candidates(tables: dict[str, DataFrame], name: str) -> list[tuple[str, str]]:
+    """``(table, column)`` pairs a requested name may mean: every table holding
+    it, else the ``table.column`` it spells."""
+    direct = [(t, name) for t in sorted(tables) if name in tables[t].columns]
+    if direct:
+        return direct
+    if "." in name:
+        t, c = name.rsplit(".", 1)
+        if t in tables and c in tables[t].columns:
+            return [(t, c)]
+    raise ColumnRequestError(f"unknown column {name!r}")
+
+
 def resolve_requests(requests: DataFrame, columns: DataFrame, with_column: bool = False) -> DataFrame:
     """Mark each token of each request found, ambiguous, unknown or duplicate.
 

@@ -85,8 +85,8 @@ def read_header(filename: Column, content: Column, when: Column | None = None) -
 
 
 def header_index(uploaded: DataFrame) -> DataFrame:
-    """``(submission_id, readable, columns)`` for every submitted CSV or workbook
-    with content, by the extension of its stored name."""
+    """``(submission_id, readable, columns, error)`` for every submitted CSV or
+    workbook with content, by the extension of its stored name."""
     sn = names.stored_name(F.col("filename"))
     files = (uploaded.where(F.col("content").isNotNull() & names.accepted(sn))
              .select("submission_id", sn.alias("stored_name"),
@@ -94,4 +94,4 @@ def header_index(uploaded: DataFrame) -> DataFrame:
     return (spread(files)
             .select("submission_id", read_header(F.col("stored_name"), F.col("data")).alias("h"))
             .select("submission_id", F.col("h.readable").alias("readable"),
-                    F.col("h.columns").alias("columns")))
+                    F.col("h.columns").alias("columns"), F.col("h.error").alias("error")))

@@ -181,3 +181,20 @@ def test_views_registered_per_table_name(spark):
             assert view.count() <= counts[cs[0]["filename"]]
             checked += 1
     assert checked > 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_unreadable_files_and_size_by_kind(spark, folder):
+    cat = brute.catalog(d(folder))
+    exp = {fn for fn, c in cat.items() if not c["columns"]}
+    got = {r.filename: r.reason for r in catalog.unreadable_catalog_files(spark, d(folder)).collect()}
+    assert set(got) == exp
+    assert all(got.values())
+    kinds = {}
+    for fn, c in cat.items():
+        k = kinds.setdefault(brute.extension(fn)[1:], [0, 0, 0])
+        k[0] += 1
+        k[1] += c["size"] or 0
+        k[2] += 1 if c["columns"] else 0
+    got = {r.kind: [r.files, r.bytes or 0, r.with_columns] for r in catalog.catalog_size_by_kind(spark, d(folder)).collect()}
+    assert got == kinds

@@ -52,3 +52,23 @@ def test_custom_tables_single_and_joined(spark):
         exp[(2, i, 1)] = ("name", name)
         exp[(2, i, 2)] = ("region", region)
     assert got == exp
+
+
+def test_compose_from_named_frames(spark):
+    from sheetlake.operators import compose
+    import pytest
+    orders = spark.createDataFrame([(1, 10), (2, 11), (3, None)], "order_id long, customer_id long")
+    people = spark.createDataFrame([(10, "Ann"), (11, "Bo")], "customer_id long, name string")
+    tables = {"orders": orders, "people": people}
+    edges = [("orders", "people", "customer_id", "customer_id")]
+    got = compose.custom_table(tables, " order_id, people.name ,,", edges).collect()
+    assert sorted((r.order_id, r["people.name"]) for r in got) == [(1, "Ann"), (2, "Bo"), (3, None)]
+    got = compose.custom_table(tables, "order_id,name", edges).orderBy("order_id").collect()
+    assert [tuple(r) for r in got] == [(1, "Ann"), (2, "Bo"), (3, None)]
+    assert compose.custom_table(tables, "name").count() == 2
+    with pytest.raises(compose.ColumnRequestError):
+        compose.custom_table(tables, "order_id, nope")
+    with pytest.raises(compose.ColumnRequestError):
+        compose.custom_table(tables, "order_id, order_id")
+    with pytest.raises(compose.ColumnRequestError):
+        compose.custom_table(tables, "order_id, name")
