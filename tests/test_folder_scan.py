@@ -53,3 +53,22 @@ def test_store_delete_wins_over_older_put(spark):
     assert store.merge(spark.createDataFrame(late, schema), "late") == 0
     state = {r.filename: r.op for r in store.state().collect()}
     assert state == {"a.csv": "delete", "b.csv": "put", "never.csv": "delete"}
+
+
+def test_store_compaction_keeps_the_state(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    store = catalog_store.CatalogStore(spark, root)
+    t = dt.datetime(2024, 3, 1, 10, 0)
+    schema = ("event_id long, filename string, op string, event_ts timestamp_ntz, seq long, "
+              "submission_id long, size_bytes long")
+    for i in range(4):
+        rows = [(10 * i + k, f"f{k}.csv", "put" if (i + k) % 3 else "delete", t + dt.timedelta(minutes=i), 0,
+                 10 * i + k, k) for k in range(5)]
+        store.merge(spark.createDataFrame(rows, schema), f"m{i}")
+        if i == 1:
+            store.compact()
+    before = sorted(tuple(r) for r in store.state().collect())
+    store.compact()
+    assert sorted(tuple(r) for r in store.state().collect()) == before
+    assert {r.filename: r.op for r in store.state().collect()} == {
+        f"f{k}.csv": "put" if (3 + k) % 3 else "delete" for k in range(5)}
