@@ -64,9 +64,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="sheetlake-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
