@@ -83,3 +83,26 @@ def test_header_ignores_empty_text_cells():
                 f'<row r="3">{n("A3", "1")}{s("B3", "")}</row>')
     assert xlsx.read_header(data) == (True, ["a", "b"], None)
     assert xlsx.read_table(data) == (["a", "b"], [["1", ""]])
+
+
+def test_writer_splits_files_at_the_row_limit(monkeypatch, tmp_path):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from sheetlake.sources import workbook_source
+
+    monkeypatch.setattr(xlsx, "SHEET_ROW_LIMIT", 4)
+    schema = StructType([StructField("id", LongType()), StructField("s", StringType())])
+    writer = workbook_source.WorkbookWriter(str(tmp_path / "out"), schema, "Sheet1")
+    rows = [(i, f"v{i}") for i in range(7)]
+    msg = writer.write(iter(rows))
+    assert len(msg.files) == 3
+    writer.commit([msg])
+    got = []
+    for name in workbook_source._list_workbooks(str(tmp_path / "out")):
+        with open(name, "rb") as f:
+            cols, data = xlsx.read_table(f.read())
+        assert cols == ["id", "s"] and len(data) <= 3
+        got += data
+    assert sorted(got) == sorted([str(i), f"v{i}"] for i in range(7))
+    empty = workbook_source.WorkbookWriter(str(tmp_path / "none"), schema, "Sheet1").write(iter([]))
+    assert len(empty.files) == 1
