@@ -3,6 +3,9 @@
 Reading: one input partition per workbook file under the path; the first
 sheet's first filled row is the header; values are cast to the given schema
 (columns matched by header name), or read as text when no schema is given.
+Options: ``sheet`` reads the sheet of that name instead of the first;
+``header`` = ``false`` reads every filled row as data and matches the
+schema's columns by position.
 
 Writing: each task writes its rows as one or more workbooks (one sheet, header
 row, at most 1,048,575 data rows each) under a name unique to the task, first
@@ -80,9 +83,11 @@ class _File(InputPartition):
 
 
 class WorkbookReader(DataSourceReader):
-    def __init__(self, path: str, schema: StructType):
+    def __init__(self, path: str, schema: StructType, sheet: str | None = None, header: bool = True):
         self.path = path
         self.schema = schema
+        self.sheet = sheet
+        self.header = header
 
     def partitions(self):
         return [_File(p) for p in _list_workbooks(self.path)]
@@ -91,9 +96,13 @@ class WorkbookReader(DataSourceReader):
         filesystem, _ = _fs(self.path)
         with filesystem.open_input_file(partition.path) as f:
             data = f.read()
-        columns, rows = xlsx.read_table(data)
-        where = {c: i for i, c in enumerate(columns)}
-        picks = [(where.get(f.name), f.dataType) for f in self.schema.fields]
+        if self.header:
+            columns, rows = xlsx.read_table(data, self.sheet)
+            where = {c: i for i, c in enumerate(columns)}
+            picks = [(where.get(f.name), f.dataType) for f in self.schema.fields]
+        else:
+            _, rows = xlsx.read_table(data, self.sheet, header=False, width=len(self.schema.fields))
+            picks = [(i, f.dataType) for i, f in enumerate(self.schema.fields)]
         for r in rows:
             yield tuple(_cast(r[i], dt) if i is not None else None for i, dt in picks)
 
@@ -184,13 +193,19 @@ class WorkbookDataSource(DataSource):
             raise ValueError(f"no workbooks under {self.options['path']}")
         filesystem, _ = _fs(self.options["path"])
         with filesystem.open_input_file(files[0]) as f:
-            ok, columns, err = xlsx.read_header(f.read())
-        if not ok:
-            raise ValueError(err)
-        return StructType([StructField(c, StringType()) for c in columns])
+            data = f.read()
+        try:
+            for _, cells in xlsx.iter_rows(data, self.options.get("sheet")):
+                if str(self.options.get("header", "true")).lower() == "false":
+                    return StructType([StructField(f"_c{i}", StringType()) for i in range(max(cells) + 1)])
+                return StructType([StructField(c, StringType()) for c in xlsx.header_from_cells(cells)])
+        except xlsx.WorkbookError as e:
+            raise ValueError(str(e)) from e
+        return StructType([])
 
     def reader(self, schema):
-        return WorkbookReader(self.options["path"], schema)
+        header = str(self.options.get("header", "true")).lower() != "false"
+        return WorkbookReader(self.options["path"], schema, self.options.get("sheet"), header)
 
     def writer(self, schema, overwrite):
         path = self.options["path"]

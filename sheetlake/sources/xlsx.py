@@ -70,11 +70,17 @@ def _text_of(elem) -> str:
     return _unescape("".join(r.text or "" for r in elem.iter(_M + "t")))
 
 
-def _first_sheet_path(z: zipfile.ZipFile) -> str:
+def _first_sheet_path(z: zipfile.ZipFile, sheet_name: str | None = None) -> str:
+    """Path of the first sheet in workbook order, or of the sheet named ``sheet_name``."""
     names = set(z.namelist())
     try:
         wb = ET.fromstring(z.read("xl/workbook.xml"))
-        sheet = wb.find(f"{_M}sheets/{_M}sheet")
+        sheets = wb.findall(f"{_M}sheets/{_M}sheet")
+        if sheet_name is not None:
+            sheets = [s for s in sheets if s.get("name") == sheet_name]
+            if not sheets:
+                raise WorkbookError(f"no sheet named {sheet_name!r}")
+        sheet = sheets[0] if sheets else None
         rid = sheet.get(f"{{{NS_REL}}}id") if sheet is not None else None
         if rid is not None and "xl/_rels/workbook.xml.rels" in names:
             rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
@@ -126,15 +132,15 @@ def _cell_value(c, shared: list[str]):
         return raw
 
 
-def iter_rows(data: bytes):
-    """Rows of the first sheet as ``(row_index, {col_index: text})``.
+def iter_rows(data: bytes, sheet_name: str | None = None):
+    """Rows of the first (or the named) sheet as ``(row_index, {col_index: text})``.
 
     Rows without any valued cell are skipped. Raises :class:`WorkbookError`
     on bytes that are not a readable workbook.
     """
     try:
         z = zipfile.ZipFile(io.BytesIO(bytes(data)))
-        path = _first_sheet_path(z)
+        path = _first_sheet_path(z, sheet_name)
         shared = _shared_strings(z)
         sheet = z.read(path)
     except (zipfile.BadZipFile, KeyError, ET.ParseError, OSError, EOFError,
@@ -203,14 +209,19 @@ def read_header(data: bytes | None) -> tuple[bool, list[str], str | None]:
         return False, [], f"not a readable workbook: {e}"
 
 
-def read_table(data: bytes):
-    """Header and data rows of a workbook's first sheet.
+def read_table(data: bytes, sheet_name: str | None = None, header: bool = True,
+               width: int | None = None):
+    """Header and data rows of a workbook's first (or named) sheet.
 
     Returns ``(columns, rows)`` with rows as lists of text or None, one per
     sheet row below the header holding at least one cell, cut to the header
-    width. Raises :class:`WorkbookError` when unreadable.
+    width. With ``header=False`` every row holding a cell is data, ``width``
+    columns wide, and no names are read. Raises :class:`WorkbookError` when
+    unreadable.
     """
-    it = iter_rows(data)
+    it = iter_rows(data, sheet_name)
+    if not header:
+        return [], [[cells.get(i) for i in range(width or 0)] for _, cells in it]
     columns: list[str] = []
     rows: list[list[str | None]] = []
     for _, cells in it:

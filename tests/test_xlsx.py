@@ -106,3 +106,33 @@ def test_writer_splits_files_at_the_row_limit(monkeypatch, tmp_path):
     assert sorted(got) == sorted([str(i), f"v{i}"] for i in range(7))
     empty = workbook_source.WorkbookWriter(str(tmp_path / "none"), schema, "Sheet1").write(iter([]))
     assert len(empty.files) == 1
+
+
+def test_data_source_reads_named_sheet_and_headerless(spark, tmp_path):
+    from sheetlake.sources.workbook_source import register
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml",
+                   f'<workbook xmlns="{xlsx.NS_MAIN}" xmlns:r="{xlsx.NS_REL}"><sheets>'
+                   '<sheet name="First" sheetId="1" r:id="rId1"/><sheet name="Second" sheetId="2" r:id="rId2"/>'
+                   '</sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   f'<Relationships xmlns="{xlsx.NS_PKG_REL}">'
+                   '<Relationship Id="rId1" Type="x" Target="worksheets/sheet1.xml"/>'
+                   '<Relationship Id="rId2" Type="x" Target="worksheets/sheet2.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{xlsx.NS_MAIN}"><sheetData>'
+                   f'<row r="1">{s("A1", "a")}</row><row r="2">{n("A2", "1")}</row></sheetData></worksheet>')
+        z.writestr("xl/worksheets/sheet2.xml", f'<worksheet xmlns="{xlsx.NS_MAIN}"><sheetData>'
+                   f'<row r="1">{s("A1", "k")}{s("B1", "v")}</row><row r="2">{n("A2", "7")}{s("B2", "x")}</row>'
+                   '</sheetData></worksheet>')
+    folder = tmp_path / "books"
+    folder.mkdir()
+    (folder / "b.xlsx").write_bytes(buf.getvalue())
+    register(spark)
+    second = spark.read.format("workbook").option("sheet", "Second").schema("k long, v string").load(str(folder))
+    assert [tuple(r) for r in second.collect()] == [(7, "x")]
+    raw = spark.read.format("workbook").option("header", "false").schema("c1 string").load(str(folder))
+    assert [r.c1 for r in raw.collect()] == ["a", "1"]
+    inferred = spark.read.format("workbook").load(str(folder))
+    assert inferred.columns == ["a"]
