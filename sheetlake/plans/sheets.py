@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import ISO_SHAPE, any_date_trimmed, iso_date, iso_date_trimmed, month_start
 from ..operators import charts
-from ..operators.profile import profile_approx, profile_tables
+from ..operators.profile import profile_tables, profile_tables_approx
 from ..session import fresh_folder, materialize, read_table
 
 SHEETS = ("sheet_customers", "sheet_products", "sheet_orders", "sheet_sales", "sheet_employees")
@@ -276,11 +276,7 @@ def profile_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_sheets_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, null and approximate distinct counts of every sheet column, one pass each."""
-    out = None
-    for name in SHEETS:
-        p = profile_approx(_t(spark, data_dir, name), name)
-        out = p if out is None else out.unionByName(p)
-    return out
+    return profile_tables_approx({name: _t(spark, data_dir, name) for name in SHEETS})
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
