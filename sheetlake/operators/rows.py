@@ -30,7 +30,10 @@ BATCH_ROWS = 50000
 VIEW_THREADS = 8
 
 
-def _parse_files(batches):
+ALL_KINDS = ("column", "cell", "bad", "count")
+
+
+def _parse_files(batches, want=ALL_KINDS):
     import pandas as pd
 
     cols = {k: [] for k in ("kind", "filename", "submission_id", "row_number", "position",
@@ -74,24 +77,28 @@ def _parse_files(batches):
                                          pdf["content"]):
             header, records = table_of(fmt, content)
             if header is None:
-                emit("count", fn, None, None, None, None)
+                if "count" in want:
+                    emit("count", fn, None, None, None, None)
                 continue
-            for i, name in enumerate(header):
-                emit("column", fn, None, i + 1, name, None)
+            if "column" in want:
+                for i, name in enumerate(header):
+                    emit("column", fn, None, i + 1, name, None)
             n = 0
             for n, vals in records:
                 if vals is None:
-                    emit("bad", fn, n, None, None, None)
-                else:
+                    if "bad" in want:
+                        emit("bad", fn, n, None, None, None)
+                elif "cell" in want:
                     for i, name in enumerate(header):
                         emit("cell", fn, n, i + 1, name, vals[i] if i < len(vals) else None)
                 if len(cols["kind"]) >= BATCH_ROWS:
                     yield flush()
-            emit("count", fn, n, None, None, None)
+            if "count" in want:
+                emit("count", fn, n, None, None, None)
         yield flush()
 
 
-def file_rows(files: DataFrame, uploaded: DataFrame) -> DataFrame:
+def file_rows(files: DataFrame, uploaded: DataFrame, kinds: tuple[str, ...] = ALL_KINDS) -> DataFrame:
     """Header columns, cells, bad records and row counts of stored files.
 
     ``files`` names the stored files ``(filename, submission_id)``; their
@@ -100,12 +107,14 @@ def file_rows(files: DataFrame, uploaded: DataFrame) -> DataFrame:
     not UTF-8; it keeps its row number) or 'count' (one per file; row_number
     is the number of data records, null when the header is unreadable or
     empty). The header is read by the same pass that reads the rows.
+    ``kinds`` limits the kinds emitted (the file is parsed whole either way).
     """
     fmt = F.when(names.is_csv(F.col("filename")), F.lit("csv")).otherwise(F.lit("workbook"))
     staged = (files.select("filename", "submission_id", fmt.alias("format"))
               .join(uploaded.select("submission_id", "content"), "submission_id", "left")
               .select("filename", "submission_id", "format", "content"))
-    return staged.mapInPandas(_parse_files, ROW_SCHEMA)
+    want = tuple(kinds)
+    return staged.mapInPandas(lambda batches: _parse_files(batches, want), ROW_SCHEMA)
 
 
 def header_columns(rows: DataFrame) -> DataFrame:

@@ -46,13 +46,15 @@ def csv_rows_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_rows_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data rows of every catalogue workbook, first sheet, as cells under header names."""
-    _, written, _ = _rows_written(spark, data_dir, "workbook")
-    return rows_op.cells(written)
+    files = stored_files(spark, data_dir, "workbook")
+    uploaded = read_table(spark, data_dir, "uploaded_files")
+    return rows_op.cells(rows_op.file_rows(files, uploaded, kinds=("cell",)))
 
 
 def view_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data rows per catalogue file; null when its header is unreadable or empty."""
-    files, written, _ = _rows_written(spark, data_dir, None)
-    counts = rows_op.row_counts(written)
+    files = stored_files(spark, data_dir)
+    uploaded = read_table(spark, data_dir, "uploaded_files")
+    counts = rows_op.row_counts(rows_op.file_rows(files, uploaded, kinds=("count",)))
     return (files.select("filename", "table_name").join(counts, "filename", "left")
             .select("filename", "table_name", F.col("n_rows").cast("long").alias("n_rows")))
