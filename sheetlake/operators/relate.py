@@ -120,9 +120,9 @@ def components(tables: DataFrame, edges: DataFrame) -> DataFrame:
     its neighbours until nothing changes; at most as many rounds as tables.
     Returns ``(table_name, component, n_tables)``.
     """
-    und = (edges.select("src", "dst")
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .distinct())
+    und = materialize(edges.select("src", "dst")
+                      .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                      .distinct(), "graph-edges")
     labels = tables.select("table_name", F.col("table_name").alias("component"))
     n = labels.count()
     for _ in range(max(n, 1)):
@@ -146,7 +146,7 @@ def shortest_paths(tables: DataFrame, edges: DataFrame) -> DataFrame:
     Breadth-first expansion with joins, one round per hop length, at most as
     many rounds as tables. Returns ``(from_table, to_table, hops)``.
     """
-    e = edges.select("src", "dst").distinct().where(F.col("src") != F.col("dst"))
+    e = materialize(edges.select("src", "dst").distinct().where(F.col("src") != F.col("dst")), "graph-edges")
     known = e.select(F.col("src").alias("from_table"), F.col("dst").alias("to_table"),
                      F.lit(1).alias("hops"))
     known = materialize(known, "paths")
