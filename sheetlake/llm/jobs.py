@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetlake.llm import license_scan, personal_data, secret_scan, spans
+from sheetlake.llm import byte_bpe, compression_quality, decontaminate, license_scan, personal_data, secret_scan, spans
 from sheetlake.session import read_table
 
 
@@ -31,3 +31,40 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.BASE))
     counts = [spans.count(F.col("secrets"), kind).alias(f"n_{kind}") for kind in secret_scan.BASE]
     return found.select("doc_id", *counts, F.sha2(spans.listed(base), 256).alias("base_sha256"), spans.listed(F.col("secrets")).alias("spans"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Token count and digests of each document's token ids and of the bytes they decode to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    rank_file = byte_bpe.read_ranks(ranks)
+    both = byte_bpe.decode(byte_bpe.encode(docs, rank_file), rank_file)
+    return both.select(
+        "doc_id",
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document; a third of the documents gives no labels and serves to test the scores."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = compression_quality.score(docs, compression_quality.fit(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_overlap(docs, read_table(spark, data_dir, "benchmark"))
+    overlap = F.col("overlap")
+    return found.select(
+        "doc_id",
+        overlap["n_words"].alias("n_words"),
+        decontaminate.n_hit(overlap).alias("n_hit"),
+        F.size(overlap["items"]).cast("long").alias("n_items"),
+        F.sha2(F.array_join(overlap["items"], ","), 256).alias("items_sha256"),
+        decontaminate.is_contaminated(overlap).alias("contaminated"),
+    )
