@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetlake.llm import byte_bpe, compression_quality, decontaminate, license_scan, personal_data, secret_scan, spans
+from sheetlake.llm import byte_bpe, compression_quality, decontaminate, license_scan, minhash_dedup, personal_data, secret_scan, spans
 from sheetlake.session import read_table
 
 
@@ -68,3 +68,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(overlap["items"], ","), 256).alias("items_sha256"),
         decontaminate.is_contaminated(overlap).alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of each document, by pairs of adjacent words."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = minhash_dedup.near_duplicates(docs, shingle_words=2)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
