@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetlake.llm import byte_bpe, compression_quality, decontaminate, license_scan, minhash_dedup, personal_data, secret_scan, spans
-from sheetlake.session import read_table
+from sheetlake.llm import (
+    byte_bpe,
+    compression_quality,
+    decontaminate,
+    embedding_dedup,
+    license_scan,
+    minhash_dedup,
+    personal_data,
+    secret_scan,
+    spans,
+    warc,
+)
+from sheetlake.session import fresh_folder, read_table
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +86,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = minhash_dedup.near_duplicates(docs, shingle_words=2)
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages as web archives, reads those back and lists each page's record."""
+    folder = fresh_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    found = warc.read_archives(spark, folder).where("problem is null")
+    number = lambda c: F.nullif(F.replace(F.col(c), F.lit(warc.ID), F.lit("")), F.lit("")).cast("long")
+    digest = F.when(F.col("type") == "revisit", F.col("digest")).otherwise(F.sha1("payload"))
+    return found.select(number("id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), F.col("type").alias("record_type"), number("refers_to").alias("refers_to"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of each embedding."""
+    found = embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
