@@ -12,10 +12,10 @@ from functools import lru_cache
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15 | 5
-_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
-#: The same codes with A-Z counted as a-z.
-_FOLDED = _CODES.copy()
-_FOLDED[65:91] = _CODES[97:123]
+#: Two independent codes for each byte, and the first with A-Z counted as a-z.
+CODES, OTHER_CODES = np.random.default_rng(20).integers(1, 2**63, (2, 256), dtype=np.uint64)
+FOLDED_CODES = CODES.copy()
+FOLDED_CODES[65:91] = CODES[97:123]
 
 
 @lru_cache(2)
@@ -36,11 +36,11 @@ def mix(h: np.ndarray) -> np.ndarray:
 class Ranges:
     """Hashes of ranges of one byte array."""
 
-    def __init__(self, data: np.ndarray, fold_case: bool = False):
+    def __init__(self, data: np.ndarray, codes: np.ndarray = CODES):
         size = 1 << max(20, int(len(data)).bit_length())
         up, self.down = _powers(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((_FOLDED if fold_case else _CODES)[data] * up[: len(data)], out=self.sums[1:])
+        np.cumsum(codes[data] * up[: len(data)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])

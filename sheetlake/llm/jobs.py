@@ -15,6 +15,7 @@ from sheetlake.llm import (
     personal_data,
     secret_scan,
     spans,
+    suffix_dedup,
     warc,
 )
 from sheetlake.session import fresh_folder, read_table
@@ -102,3 +103,9 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of each embedding."""
     found = embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of what stays."""
+    found = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetlake.llm.components import components
-from sheetlake.llm.hashing import Ranges, mix
+from sheetlake.llm.hashing import FOLDED_CODES, Ranges, mix
 from sheetlake.session import materialize, ship_package
 
 SHINGLE_WORDS = 5
@@ -56,7 +56,7 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         edges = np.flatnonzero(np.diff(np.concatenate([[True], _SPACE[part], [True]]).astype(np.int8)))
         first, last = edges[::2], edges[1::2]
         starts.append(first + at)
-        hashes.append(Ranges(part, fold_case=True).of(first, last))
+        hashes.append(Ranges(part, FOLDED_CODES).of(first, last))
         at = end
     return (np.concatenate(starts), np.concatenate(hashes)) if starts else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
