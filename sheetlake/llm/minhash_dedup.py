@@ -17,6 +17,7 @@ different groups are compared.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -95,15 +96,29 @@ def _keys(signatures: np.ndarray) -> np.ndarray:
     return mix(left.reshape(-1, PLACES) ^ mix(place + np.uint64(7))).astype(np.int64)
 
 
+def _parts(texts: pa.Array) -> Iterator[list[str | None]]:
+    """A batch's texts in groups of about SEGMENT characters, which bounds the memory for their words."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text.as_py())
+        size += len(part[-1] or "")
+        if size >= SEGMENT:
+            yield part
+            part, size = [], 0
+    yield part
+
+
 def _described(size: int) -> Column:
     @F.arrow_udf("struct<n:bigint,same:binary,signature:binary>")
     def describe(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts.to_pylist(), size)
-        return pa.StructArray.from_arrays([
-            pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-            pa.array([_signature(s) if len(s) else None for s in sets], pa.binary()),
-        ], ["n", "same", "signature"])
+        n, same, signatures = [], [], []
+        for part in _parts(texts):
+            for s in shingle_sets(part, size):
+                n.append(len(s))
+                same.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
+                signatures.append(_signature(s) if len(s) else None)
+        columns = pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(signatures, pa.binary())
+        return pa.StructArray.from_arrays(columns, ["n", "same", "signature"])
 
     return describe.asNondeterministic()
 
