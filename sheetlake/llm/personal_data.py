@@ -72,8 +72,7 @@ def mod97(account: Column) -> Column:
 def _holds(kind: str, value: Column) -> Column:
     digits = _digits(value)
     if kind == "ip":
-        small = lambda part: F.length(F.ltrim(F.lit("0"), part)).between(0, 3) & (F.coalesce(F.ltrim(F.lit("0"), part).try_cast("int"), F.lit(0)) <= 255)
-        return F.forall(F.split(value, r"\."), small)
+        return F.forall(F.split(value, r"\."), lambda part: part.rlike("^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"))
     if kind == "card":
         return F.when(F.length(digits).between(13, 19), luhn(digits)).otherwise(False)
     if kind == "phone":

@@ -31,7 +31,7 @@ ID = "urn:page:"
 SCHEMA = "file string, start bigint, end bigint, problem string, type string, id string, refers_to string, uri string, digest string, payload_bytes bigint, payload binary"
 BATCH_BYTES = 16 << 20
 
-_START = re.compile(rb"^WARC/1\.[01]\r\n", re.M)
+_START = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = b"\x1f\x8b\x08"
 
 
@@ -149,8 +149,8 @@ def salvage(data: bytes) -> Iterator[dict]:
         while at < len(content):
             found = _record(content, at)
             if isinstance(found, str):
-                following = _START.search(content, at + 1)
-                end = following.start() if following else len(content)
+                sound = (m.start() for m in _START.finditer(content, at + 1) if not isinstance(_record(content, m.start()), str))
+                end = next(sound, len(content))
                 fields: dict = {"problem": found}
             else:
                 end, fields = found
