@@ -18,6 +18,7 @@ import hashlib
 import math
 import os
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,11 @@ from pyspark.sql import functions as F
 
 from sheetlake.session import ship_package
 
-#: Splits a text into pieces: contractions, words, numbers, other signs, white space.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Splits a text into pieces: words, numbers, contractions, other signs, white space.
+SPLIT = r""" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 CACHED_PIECES = 400_000
+STEP = 64
 ID = np.dtype("<u4")
 
 
@@ -42,6 +44,11 @@ class Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
+        #: The longest token for each ending of three bytes; other tokens are shorter than three.
+        self.reach: dict[bytes, int] = {}
+        for token in self.ranks:
+            if len(token) > 2:
+                self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 0))
         self.fits = lru_cache(CACHED_PIECES)(self._fits)
         self.halves = lru_cache(None)(self._halves)
         self.inner = lru_cache(None)(self._inner)
@@ -90,25 +97,40 @@ class Vocabulary:
 
 
 class PrefixEncoding:
-    """The encodings of all prefixes of a piece, kept as each prefix's last token."""
+    """The encodings of all prefixes of a piece, kept as each prefix's last token.
+
+    An entry is worked out when it is first asked for; most prefixes that end
+    inside a token are never needed.
+    """
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
-        self.vocabulary, self.data, self.last = vocabulary, b"", []
-        self.append(data)
-
-    def _last_token(self, end: int) -> int:
-        v = self.vocabulary
-        for start in range(max(0, end - v.longest), end):
-            token = v.ranks.get(self.data[start:end])
-            if token is not None and (v.fits(self.last[start - 1], token) if start else v.whole(token)):
+        self.vocabulary, self.data = vocabulary, data
+        self._last: list[int | None] = [None] * len(data)
+
+    def last(self, end: int) -> int:
+        """The last token of the prefix that ends there."""
+        for step in range(STEP, end, STEP):  # keeps the look back from one entry short
+            self._find(step)
+        return self._find(end)
+
+    def _find(self, end: int) -> int:
+        found = self._last[end - 1]
+        if found is not None:
+            return found
+        vocabulary, data = self.vocabulary, self.data
+        known, fits = vocabulary.ranks.get, vocabulary.fits
+        reach = vocabulary.reach.get(data[end - 3 : end], 2) if end > 2 else 2
+        for start in range(max(0, end - reach), end):
+            token = known(data[start:end])
+            if token is not None and (fits(self._find(start), token) if start else vocabulary.whole(token)):
+                self._last[end - 1] = token
                 return token
-        raise ValueError(f"no token for byte {self.data[end - 1]}")
+        raise ValueError(f"no token for byte {data[end - 1]}")
 
     def append(self, more: bytes) -> None:
         """Adds bytes at the end; entries of earlier prefixes stay as they are."""
         self.data += more
-        for end in range(len(self.last) + 1, len(self.data) + 1):
-            self.last.append(self._last_token(end))
+        self._last += [None] * len(more)
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Replaces data[start:end]. Entries are worked out anew only until they agree with the old ones.
@@ -116,22 +138,23 @@ class PrefixEncoding:
         An entry depends on the ones up to a longest token before it, so after
         that many equal entries in a row the old rest holds.
         """
-        tail, old = self.data[end:], self.last[end:]
-        self.data, self.last = self.data[:start], self.last[:start]
-        self.append(new)
-        self.data += tail
-        agreed = 0
-        for i, before in enumerate(old):
+        old = PrefixEncoding(self.vocabulary, self.data)
+        old._last = self._last
+        self.data = old.data[:start] + new + old.data[end:]
+        self._last = old._last[:start] + [None] * (len(self.data) - start)
+        shift, agreed = len(self.data) - len(old.data), 0
+        for place in range(end + 1, len(old.data) + 1):
+            agreed = agreed + 1 if self.last(place + shift) == old.last(place) else 0
             if agreed >= self.vocabulary.longest:
-                self.last.extend(old[i:])
+                self._last[place + shift :] = old._last[place:]
                 break
-            self.last.append(self._last_token(len(self.last) + 1))
-            agreed = agreed + 1 if self.last[-1] == before else 0
 
     def tokens(self) -> list[int]:
         end, found = len(self.data), []
+        if end > STEP:
+            self.last(end)
         while end:
-            found.append(self.last[end - 1])
+            found.append(self._find(end))
             end -= len(self.vocabulary.tokens[found[-1]])
         return found[::-1]
 
@@ -148,7 +171,7 @@ class PieceCache(dict):
         ids = [known] if known is not None else PrefixEncoding(self.vocabulary, data).tokens()
         if len(self) >= CACHED_PIECES:
             self.clear()
-        packed = np.array(ids, ID).tobytes()
+        packed = pack(f"<{len(ids)}I", *ids)
         if len(piece) <= 64:
             self[piece] = packed
         return packed
