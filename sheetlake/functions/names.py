@@ -97,7 +97,7 @@ def human_size(n) -> Column:
     The value in hundredths is rounded half up: c = (200 n + k) div (2 k) for
     the unit k; trailing zeros of the two decimals and a bare '.' are dropped.
     """
-    n = _col(n).cast("decimal(38,0)")
+    n = _col(n).cast("decimal(20,0)")
     unit_index = F.lit(0)
     for i in range(1, len(SIZE_UNITS)):
         unit_index = F.when(n >= F.lit(1024 ** i).cast("decimal(38,0)"), F.lit(i)).otherwise(unit_index)
@@ -105,8 +105,10 @@ def human_size(n) -> Column:
     for i in reversed(range(len(SIZE_UNITS))):
         k = F.when(unit_index == i, F.lit(1024 ** i).cast("decimal(38,0)")).otherwise(k)
     unit = F.element_at(F.array(*[F.lit(u) for u in SIZE_UNITS]), unit_index + 1)
-    c = F.floor((n * 200 + k) / (k * 2)).cast("decimal(38,0)")
-    whole = F.floor(c / 100).cast("decimal(38,0)").cast("string")
+    # ``div`` divides whole numbers; dividing decimals would round before the floor.
+    div = lambda a, b: F.call_function("div", a, b)
+    c = div(n * 200 + k, k * 2)
+    whole = div(c, F.lit(100)).cast("string")
     frac = (c % 100).cast("int")
     number = (F.when(frac == 0, whole)
               .when(frac % 10 == 0, F.concat(whole, F.lit("."), (frac / 10).cast("int").cast("string")))

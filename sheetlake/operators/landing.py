@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import names
-from ..sources import csvtext, xlsx
+from ..sources import csvtext
+from .headers import file_header
 
 NAME_BYTES = 255
 LAND_SCHEMA = "filename string, landed_as string, size long"
@@ -108,11 +109,7 @@ def read_headers(listing: DataFrame, folder: str, name_col: str = "name") -> Dat
             out = {"name": [], "readable": [], "columns": [], "error": []}
             for name, fmt in zip(pdf["name"], pdf["format"]):
                 data = _read_head(filesystem, f"{root}/{name}", fmt == "csv")
-                if fmt == "csv":
-                    h = csvtext.read_header(data)
-                    ok, cols, err = h.readable, h.columns, h.error
-                else:
-                    ok, cols, err = xlsx.read_header(data)
+                ok, cols, err, _ = file_header(fmt, data, False)
                 out["name"].append(name)
                 out["readable"].append(ok)
                 out["columns"].append(cols)

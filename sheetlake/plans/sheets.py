@@ -168,7 +168,7 @@ def product_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     o = _t(spark, data_dir, "sheet_orders")
     p = _t(spark, data_dir, "sheet_products")
     per_name = o.groupBy("product_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    exact = p.select("product_name", F.lit(True).alias("is_exact"))
+    exact = p.select("product_name").distinct().withColumn("is_exact", F.lit(True))
     cleaned = p.groupBy(clean_name("product_name").alias("clean")).agg(F.count(F.lit(1)).alias("n_clean"))
     joined = (per_name.join(exact, "product_name", "left")
               .withColumn("clean", clean_name("product_name"))

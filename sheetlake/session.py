@@ -73,50 +73,6 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{PACKAGE_FOLDER}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
-def is_empty_folder(spark: SparkSession, path: str) -> bool:
-    """True when the path does not exist or is a folder without entries."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return True
-    return fs.getFileStatus(p).isDirectory() and len(fs.listStatus(p)) == 0
-
-
-def local_path(path: str) -> str:
-    """A ``file:`` URI or plain path as a plain path for Python file calls."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-
-
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input gives fewer tasks.
-
-    Per-file Python work (reading headers, parsing rows) is as parallel as the
-    tasks that run it. A large input already comes in many splits and is left
-    as it is; a small one (a single file or row group) is dealt round-robin
-    over the cores with one shuffle. Streams keep their own micro-batch
-    splits.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh checkpoint folder and read it back.
 

@@ -16,6 +16,7 @@ import math
 import posixpath
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree as ET
 
 from .csvtext import unique_names
@@ -26,7 +27,8 @@ NS_PKG_REL = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 _M = "{%s}" % NS_MAIN
 _CELL_REF = re.compile(r"^([A-Za-z]+)(\d+)$")
-_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+_PAIR = re.compile(r"_x([Dd][89ABab][0-9A-Fa-f]{2})__x([Dd][C-Fc-f][0-9A-Fa-f]{2})_")
 
 
 class WorkbookError(Exception):
@@ -59,7 +61,11 @@ def number_text(v: float) -> str:
 
 
 def _unescape(s: str) -> str:
-    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), s) if "_x" in s else s
+    """Turns ``_xHHHH_`` codes into their characters; halves of a surrogate pair are joined, lone ones stay as written."""
+    if "_x" not in s:
+        return s
+    s = _PAIR.sub(lambda m: chr(0x10000 + ((int(m[1], 16) & 0x3FF) << 10 | int(m[2], 16) & 0x3FF)), s)
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), s)
 
 
 def _text_of(elem) -> str:
@@ -144,7 +150,7 @@ def iter_rows(data: bytes, sheet_name: str | None = None):
         shared = _shared_strings(z)
         sheet = z.read(path)
     except (zipfile.BadZipFile, KeyError, ET.ParseError, OSError, EOFError,
-            ValueError, IndexError, NotImplementedError, RuntimeError) as e:
+            ValueError, IndexError, NotImplementedError, RuntimeError, zlib.error) as e:
         raise WorkbookError(str(e)) from e
     return _rows_of_sheet(sheet, shared)
 
