@@ -8,10 +8,12 @@ some chunk differs in one place at most, so both texts list an equal key among
 that chunk's keys with one place left out. Pairs that share a key are then
 compared by their full sets.
 
-Links are only needed to tell groups apart. First each text is compared with
-the nearest first text of its keys, which joins large groups by about one
-comparison per text. Then all pairs with a common key that are still in
-different groups are compared.
+Links are only needed to tell groups apart. Of the texts with a common key, the
+one that shares most keys with others is their hub, mostly the original of many
+edited copies. Each text is compared with its nearest hub first, and with its
+other hubs if they are still in different groups. That joins large groups by
+about one comparison per text. Then all pairs with a common key that are still
+in different groups are compared.
 """
 
 from __future__ import annotations
@@ -34,8 +36,8 @@ LEAST_SIMILARITY = 80
 CHUNKS = 10
 CHUNK = 6
 PLACES = CHUNKS * CHUNK
-#: Pairs of sets at 80 percent similarity differ in 12 places on average, with a deviation of 3.
-MOST_DIFFERENT = 32
+#: Pairs of sets at 80 percent similarity differ in 12 places on average, and one in ten thousand in more than these.
+MOST_DIFFERENT = 24
 SEGMENT = 1 << 20
 SLICE = 1 << 14
 
@@ -175,8 +177,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     sets = materialize(sets.select(F.monotonically_increasing_id().alias("id"), "same", "first.key", "first.text_key", "signature"), "sets")
 
     listed = sets.select("id", F.explode(_chunk_keys("signature")).alias("chunk"))
-    heads = listed.groupBy("chunk").agg(F.min("id").alias("head"), F.max("id").alias("end")).where("head < end").select("chunk", "head")
-    shared = materialize(listed.join(heads, "chunk"), "shared-keys")
+    sizes = listed.groupBy("chunk").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(listed.join(sizes, "chunk"), "shared-keys")
+    weights = shared.groupBy("id").agg(F.sum("n").alias("weight"))
+    hubs = shared.join(weights, "id").groupBy("chunk").agg(F.max(F.struct("weight", "id")).alias("hub")).select("chunk", "hub.id")
+    hubs = materialize(hubs.withColumnRenamed("id", "hub"), "hubs")
 
     needed = shared.select("id").distinct().join(sets.select("id", "key", "text_key"), "id")
     same_row = F.col("t.key").eqNullSafe(F.col("n.key")) & (F.col("t.text_key") == F.col("n.text_key"))
@@ -188,18 +193,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         compared = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
         return materialize(compared.where(_similar(shingle_words, least_similarity)("text_a", "text_b")).select("a", "b"), "near-pairs")
 
-    nearest = _near(shared.where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")), sets)
-    links = linked(nearest.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b")))
+    def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+        of = lambda n: groups.select(F.col("node").alias(n), F.col("component").alias(f"group_{n}"))
+        group = lambda n: F.coalesce(f"group_{n}", n)
+        return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(group("a") != group("b")).select("a", "b")
+
+    to_hubs = shared.join(hubs, "chunk").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    to_hubs = materialize(_near(to_hubs, sets), "hub-pairs")
+    links = linked(to_hubs.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b")))
+    links = links.unionByName(linked(apart(to_hubs, components(links))))
     groups = components(links).withColumnRenamed("node", "id")
 
-    grouped = materialize(shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped-keys")
-    main = grouped.where("id = head").select("chunk", F.col("component").alias("main"))
-    apart = grouped.join(main, "chunk").where("component <> main").select("chunk", F.col("id").alias("a"), F.col("component").alias("own"))
-    crossing = apart.join(grouped.select("chunk", F.col("id").alias("b"), "component"), "chunk").where("own <> component")
+    grouped = materialize(shared.join(groups, "id", "left").select("chunk", "id", F.coalesce("component", "id").alias("component")), "grouped-keys")
+    main = grouped.join(hubs, "chunk").where("id = hub").select("chunk", F.col("component").alias("main"))
+    outside = grouped.join(main, "chunk").where("component <> main").select("chunk", F.col("id").alias("a"), F.col("component").alias("own"))
+    crossing = outside.join(grouped.select("chunk", F.col("id").alias("b"), "component"), "chunk").where("own <> component")
     more = linked(_near(crossing.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), sets))
-    groups = components(links.unionByName(more))
+    groups = components(links.unionByName(more)).withColumnRenamed("node", "id")
 
-    named = sets.join(groups.withColumnRenamed("node", "id"), "id", "left").select("same", "key", F.coalesce("component", "id").alias("component"))
+    named = sets.join(groups, "id", "left").select("same", "key", F.coalesce("component", "id").alias("component"))
     lowest = named.groupBy("component").agg(F.min("key").alias("component_id"))
     of_set = named.join(lowest, "component").select("same", "component_id")
     return rows.join(of_set, "same", "left").select(
