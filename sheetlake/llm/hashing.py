@@ -12,8 +12,8 @@ from functools import lru_cache
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15 | 5
-#: Two independent codes for each byte, and the first with A-Z counted as a-z.
-CODES, OTHER_CODES = np.random.default_rng(20).integers(1, 2**63, (2, 256), dtype=np.uint64)
+#: A code for each byte, and the same with A-Z counted as a-z.
+CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 FOLDED_CODES = CODES.copy()
 FOLDED_CODES[65:91] = CODES[97:123]
 
@@ -37,10 +37,16 @@ class Ranges:
     """Hashes of ranges of one byte array."""
 
     def __init__(self, data: np.ndarray, codes: np.ndarray = CODES):
-        size = 1 << max(20, int(len(data)).bit_length())
+        size = max(1 << 21, 1 << int(len(data)).bit_length())
         up, self.down = _powers(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(codes[data] * up[: len(data)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+    def marks(self, length: int, one_in: int) -> np.ndarray:
+        """Places that the bytes from there on, ``length`` of them, choose by themselves: about one in ``one_in``."""
+        count = max(0, len(self.sums) - length)
+        h = (self.sums[length:] - self.sums[:count]) * self.down[:count]
+        return np.flatnonzero(h < np.uint64(2**64 // one_in))

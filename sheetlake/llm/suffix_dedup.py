@@ -20,7 +20,6 @@ string that fills a third of the corpus costs one entry per block.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from dataclasses import dataclass
 
@@ -29,17 +28,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetlake.llm.hashing import OTHER_CODES, Ranges
+from sheetlake.llm.hashing import Ranges
 from sheetlake.session import ship_package
 
 LENGTH = 200
 PERIOD = 133
 #: A perfect difference set: every number below PERIOD is a difference of two of these, modulo PERIOD.
 COVER = (1, 8, 9, 11, 25, 37, 69, 88, 94, 99, 103, 121)
-#: Chunks end where the hash of so many bytes is a multiple of CHUNK.
+#: Chunks start where the hash of so many bytes is among one in CHUNK.
 ANCHOR = 16
-CHUNK = 512
-BLOCK_BYTES = 4 << 20
+CHUNK = 128
+BLOCK_BYTES = 2 << 20
 BUCKET_BYTES = 8 << 20
 
 OFFER = "kind string, bucket int, block int, names binary"
@@ -49,7 +48,12 @@ ALONE, FIRST, LATER = 0, 1, 2
 
 @dataclass
 class Names:
-    """Distinct names of one kind in a block, dealt to buckets. ``name`` sorts, ``spread`` picks the bucket."""
+    """Distinct names of one kind in a block, dealt to buckets.
+
+    ``name`` is a string's hash, and ``spread``, that of its first half, picks the
+    bucket. Names only meet in a bucket, and buckets grow in number and not in
+    size, so a chance match stays as unlikely in a large corpus.
+    """
 
     kind: str
     name: np.ndarray
@@ -98,10 +102,13 @@ def _mark(group: pa.Table) -> pa.Table:
 
 
 def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which places lie in any of the ranges."""
-    steps = np.bincount(starts, minlength=size + 1).astype(np.int32)
-    steps -= np.bincount(ends, minlength=size + 1).astype(np.int32)
-    return np.cumsum(steps[:size]) > 0
+    """Which places lie in any of the ranges; starts and ends must both be sorted."""
+    steps = np.zeros(size + 1, np.int8)
+    if len(starts):
+        apart = np.flatnonzero(starts[1:] > ends[:-1])
+        steps[np.append(starts[0], starts[apart + 1])] = 1
+        steps[np.append(ends[apart], ends[-1])] = -1
+    return np.cumsum(steps[:size], dtype=np.int8).view(bool)
 
 
 class Block:
@@ -128,15 +135,14 @@ class Block:
         names = self.ranges.of(self.sampled, self.sampled + short)
         self.samples = Names("sample", names, names, "<u4", buckets)
 
-        inner = np.flatnonzero(self.full & (place > 0))
-        anchors = inner[self.ranges.of(inner, inner + ANCHOR) % np.uint64(CHUNK) == 0]
+        anchors = self.ranges.marks(ANCHOR, CHUNK)
+        anchors = anchors[self.full[anchors] & (place[anchors] > 0)]
         long = self.sizes >= LENGTH
         self.chunks = np.union1d(self.firsts[long], anchors)
         last = (self.firsts + self.sizes - LENGTH + 1)[long]
         self.chunk_ends = np.minimum(np.append(self.chunks[1:], size), last[np.searchsorted(self.firsts[long], self.chunks, "right") - 1]) if len(self.chunks) else self.chunks
-        digests = [hashlib.blake2b(self.data[a : b + LENGTH - 1], digest_size=16).digest() for a, b in zip(self.chunks, self.chunk_ends)]
-        digests = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
-        self.whole = Names("chunk", digests[:, 0], digests[:, 1], "<u8", buckets)
+        names = self.ranges.of(self.chunks, self.chunk_ends + LENGTH - 1)
+        self.whole = Names("chunk", names, self.ranges.of(self.chunks, self.chunks + LENGTH // 2), "<u8", buckets)
 
     def read_samples(self, marks: pa.Table) -> None:
         """Finds the strings that must be compared in full, and those known to repeat with their chunk."""
@@ -148,9 +154,8 @@ class Block:
         self.known = _covered(size, self.chunks[twice], self.chunk_ends[twice])
         stood_for = twice & ~self.whole.leads
         self.open = np.flatnonzero(near & self.full & ~_covered(size, self.chunks[stood_for], self.chunk_ends[stood_for]))
-        other = Ranges(self.data, OTHER_CODES)
-        ends = self.open + LENGTH
-        self.strings = Names("string", self.ranges.of(self.open, ends), other.of(self.open, ends), "<u8", self.buckets)
+        names = self.ranges.of(self.open, self.open + LENGTH)
+        self.strings = Names("string", names, self.ranges.of(self.open, self.open + LENGTH // 2), "<u8", self.buckets)
 
     def cut(self, marks: pa.Table) -> pa.Table:
         """Each text without its repeated strings."""
