@@ -32,13 +32,13 @@ def spec_tokens(spec: Column) -> Column:
 
 
 def _route(edges: list[tuple[str, str, str, str]], base: str, target: str):
-    """Shortest directed chain of edges from ``base`` to ``target`` (BFS)."""
+    """Shortest directed chain of edges from ``base`` to ``target``; between two tables, the first edge given."""
     frontier = [(base, [])]
     seen = {base}
     while frontier:
         nxt = []
         for node, path in frontier:
-            for src, dst, lc, rc in sorted(edges):
+            for src, dst, lc, rc in edges:
                 if src == node and dst not in seen:
                     p = path + [(src, dst, lc, rc)]
                     if dst == target:
@@ -54,7 +54,7 @@ def custom_table(tables: dict[str, DataFrame], spec: str,
     """The table asked for by ``spec`` from named DataFrames.
 
     ``edges`` are ``(src_table, dst_table, src_column, dst_column)`` detected
-    keys. Raises :class:`ColumnRequestError` for unknown or repeated names or
+    keys, best first. Raises :class:`ColumnRequestError` for unknown or repeated names or
     names no edge reaches. ``table.column`` picks a column of one table.
     """
     names = parse_columns(spec)
@@ -122,10 +122,11 @@ def resolve_requests(requests: DataFrame, columns: DataFrame, with_column: bool
                            F.lit(True).alias("q_found")).distinct()
     q_table = F.regexp_extract("token", r"(?s)^(.*)\.[^.]*$", 1)
     q_column = F.regexp_extract("token", r"(?s)^.*\.([^.]*)$", 1)
+    # Only names with a dot can be of the form table.column; the others, the most, skip that join.
+    dotted = (toks.where(F.col("token").contains(".")).select("token").distinct()
+              .withColumns({"q_table": q_table, "q_column": q_column}).join(pairs, ["q_table", "q_column"]))
     j = (toks.join(by_name, toks["token"] == by_name["column_name"], "left")
-         .withColumn("q_table", F.when(F.col("token").contains("."), q_table))
-         .withColumn("q_column", F.when(F.col("token").contains("."), q_column))
-         .join(pairs, ["q_table", "q_column"], "left"))
+         .join(dotted, "token", "left"))
     status = (F.when(F.col("dup"), F.lit("duplicate"))
               .when(F.col("n_holders") == 1, F.lit("found"))
               .when(F.col("n_holders") > 1, F.lit("ambiguous"))

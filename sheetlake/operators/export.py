@@ -45,6 +45,10 @@ def export(df: DataFrame, path: str, fmt: str, overwrite: bool = False,
            partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path`` in ``fmt``.
 
+    With ``partition_by``, each value of those columns gets a folder of its own,
+    ``<column>_folder==<value>``. The columns stay in the files too: a folder's
+    name cannot tell an empty text from null.
+
     Refuses a folder that already holds data unless ``overwrite``; the
     workbook format never replaces files.
     """
@@ -54,9 +58,10 @@ def export(df: DataFrame, path: str, fmt: str, overwrite: bool = False,
         register_workbook(df.sparkSession)
         _write_workbook(df, path, overwrite)
         return
-    w = df.write.mode("overwrite" if overwrite else "errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
+    folders = {f"{c}_folder": F.concat(F.lit("="), F.col(c).cast("string")) for c in partition_by or ()}
+    w = df.withColumns(folders).write.mode("overwrite" if overwrite else "errorifexists")
+    if folders:
+        w = w.partitionBy(*folders)
     if fmt == "csv":
         w.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":

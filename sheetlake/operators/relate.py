@@ -85,13 +85,10 @@ def inclusion_candidates(cell_rows: DataFrame) -> DataFrame:
                              F.col("r.table").alias("right_table"),
                              F.col("r.column").alias("right_column"))
                .agg(F.sum("n").alias("overlap")))
-    # one row per column: bounded by the width of the schemas, so broadcast
-    left = F.broadcast(stats.select("family", F.col("table").alias("left_table"),
-                                    F.col("column").alias("left_column"),
-                                    F.col("ndv").alias("distinct_left")))
-    right = F.broadcast(stats.where(F.col("max_mult") == 1)
-                        .select("family", F.col("table").alias("right_table"),
-                                F.col("column").alias("right_column")))
+    left = stats.select("family", F.col("table").alias("left_table"),
+                        F.col("column").alias("left_column"), F.col("ndv").alias("distinct_left"))
+    right = (stats.where(F.col("max_mult") == 1)
+             .select("family", F.col("table").alias("right_table"), F.col("column").alias("right_column")))
     out = (overlap.join(right, ["family", "right_table", "right_column"])
            .join(left, ["family", "left_table", "left_column"]))
     return out.select("left_table", "left_column", "right_table", "right_column",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import compose, relate, spec
-from ..session import checkpoint_root, read_table
+from ..session import checkpoint_root, materialize, read_table
 from . import catalog as catalog_plans
 from .sheets import SHEETS
 
@@ -88,14 +88,16 @@ def custom_table_single(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detected_edges(tables: dict[str, DataFrame]) -> list[tuple[str, str, str, str]]:
-    """Detected key edges between the given tables, brought to the driver.
+    """Detected key edges between the given tables, brought to the driver, best first.
 
-    One row per edge: at most one per ordered pair of columns, so bounded by
+    Of several keys between two tables, the one that holds most of the values
+    comes first. One row per edge: at most one per ordered pair of columns, so bounded by
     the schemas, not by the data.
     """
     cand = relate.inclusion_candidates(relate.cells(tables))
-    return [(r.src, r.dst, r.left_column, r.right_column)
-            for r in relate.key_edges(cand, KEY_CONTAINMENT).collect()]
+    keys = cand.where(F.col("name_match") & (F.col("containment") >= KEY_CONTAINMENT))
+    best = keys.orderBy(F.desc("containment"), F.desc("overlap"), "left_table", "right_table", "left_column", "right_column")
+    return [(r.left_table, r.right_table, r.left_column, r.right_column) for r in best.collect()]
 
 
 def custom_table_joined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,14 +110,15 @@ def custom_table_joined(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_request_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed column name of each request checked against the catalogue."""
     reqs = read_table(spark, data_dir, "table_requests")
-    cols = catalog_plans.catalog_columns(spark, data_dir)
+    cols = materialize(catalog_plans.catalog_columns(spark, data_dir), "catalog-columns")  # reads headers once
     return compose.resolve_requests(reqs, cols)
 
 
 def column_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: tokens, resolved tokens, tables, and whether it can be built."""
     reqs = read_table(spark, data_dir, "table_requests")
-    resolved = compose.resolve_requests(reqs, catalog_plans.catalog_columns(spark, data_dir))
+    cols = materialize(catalog_plans.catalog_columns(spark, data_dir), "catalog-columns")
+    resolved = compose.resolve_requests(reqs, cols)
     return compose.summarize_requests(reqs, resolved)
 
 
