@@ -23,6 +23,8 @@ Rules:
 
 from __future__ import annotations
 
+import csv
+import io
 from dataclasses import dataclass, field
 
 BOM = b"\xef\xbb\xbf"
@@ -219,61 +221,25 @@ def read_records(data: bytes | None):
     head = read_header(data)
     if not head.readable:
         return head, iter(())
-    data = bytes(data)
-
-    def gen():
-        i = head.end
-        n = len(data)
-        row = 0
-        while i < n:
-            c = data[i]
-            if c in (LF, CR):
-                i = _line_end(data, i)
-                continue
-            try:
-                raw, i = read_record(data, i)
-            except UnclosedQuote:
-                # the last quote never closes: the rest of the file is one field
-                raw, i = _unclosed_tail(data, i), n
-            row += 1
-            try:
-                values = [b.decode("utf-8") if b != b"" else None for b in raw]
-            except UnicodeDecodeError:
-                yield CsvRecord(row, None, len(raw))
-                continue
-            yield CsvRecord(row, values, len(raw))
+    return head, _data_records(io.BytesIO(data), head.end)
 
-    return head, gen()
 
+def _data_records(data: io.BytesIO, start: int):
+    """Data records after the header.
 
-def _unclosed_tail(data: bytes, i: int) -> list[bytes]:
-    """Fields of a record whose last quoted field runs to the end of the file."""
-    fields: list[bytes] = []
-    buf = bytearray()
-    state = 0
-    n = len(data)
-    while i < n:
-        c = data[i]
-        if state == 2:
-            if c == QUOTE and i + 1 < n and data[i + 1] == QUOTE:
-                buf.append(QUOTE)
-                i += 2
-                continue
-            if c == QUOTE:
-                state = 1
-            else:
-                buf.append(c)
-            i += 1
+    Latin-1 gives one character per byte, so the standard reader splits the
+    bytes as they are; each field is then decoded by itself. A quote that never
+    closes makes the rest of the file one field.
+    """
+    data.seek(start)
+    csv.field_size_limit(2**31 - 1)
+    row = 0
+    for raw in csv.reader(io.TextIOWrapper(data, encoding="latin-1", newline="")):
+        if not raw:
             continue
-        if c == COMMA:
-            fields.append(bytes(buf))
-            buf = bytearray()
-            state = 0
-        elif state == 0 and c == QUOTE:
-            state = 2
-        else:
-            state = 1
-            buf.append(c)
-        i += 1
-    fields.append(bytes(buf))
-    return fields
+        row += 1
+        try:
+            values = [(f if f.isascii() else f.encode("latin-1").decode("utf-8")) or None for f in raw]
+        except UnicodeDecodeError:
+            values = None
+        yield CsvRecord(row, values, len(raw))
