@@ -182,6 +182,42 @@ def product_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.sum("n_rows").alias("n_rows"), F.count("product_name").alias("n_names")))
 
 
+def orders_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order sheet as a typed fact table with customer and product keys.
+
+    Rows exported twice count once. A row is loaded if nothing speaks against
+    it; all others go to a quarantine table with every reason. Both tables are
+    written side by side in a new folder, and the loaded one is returned.
+    """
+    o = _t(spark, data_dir, "sheet_orders").distinct().withColumn("clean", clean_name("product_name"))
+    p = _t(spark, data_dir, "sheet_products").withColumn("clean", clean_name("product_name"))
+    one = lambda by, name: p.groupBy(by).agg(F.count(F.lit(1)).alias(f"n_{name}"), F.min("product_id").alias(f"{name}_id"))
+    repeated = o.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("order_id", F.lit(True).alias("repeated"))
+    customers = _t(spark, data_dir, "sheet_customers").select("customer_id", F.lit(True).alias("known")).distinct()
+    joined = (o.join(repeated, "order_id", "left").join(customers, "customer_id", "left")
+              .join(one("product_name", "exact"), "product_name", "left").join(one("clean", "cleaned"), "clean", "left"))
+    n_products = F.coalesce("n_exact", "n_cleaned", F.lit(0))
+    day = any_date_trimmed("order_date")
+    against = {
+        "order id with several versions": F.col("repeated"),
+        "unknown customer": F.col("known").isNull(),
+        "unknown product": n_products == 0,
+        "product name of several products": n_products > 1,
+        "no quantity": F.col("quantity").isNull(),
+        "no price": F.col("unit_price").isNull(),
+        "unreadable date": day.isNull(),
+    }
+    reasons = F.array_compact(F.array(*[F.when(test, F.lit(reason)) for reason, test in against.items()]))
+    checked = joined.select(
+        "order_id", "customer_id", F.coalesce("exact_id", "cleaned_id").alias("product_id"), "product_name", "quantity", "unit_price",
+        _value().alias("amount"), day.alias("order_date"), F.col("order_date").alias("order_date_text"), reasons.alias("reasons"))
+    folder = fresh_folder(spark, "orders-fact")
+    outcome = F.when(F.size("reasons") == 0, "loaded").otherwise("quarantined")
+    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
+    return spark.read.schema(checked.schema).parquet(folder).where(F.size("reasons") == 0).select(
+        "order_id", "customer_id", "product_id", "quantity", "unit_price", "amount", "order_date")
+
+
 def product_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock against units sold per product, flagging products sold beyond stock."""
     s = _t(spark, data_dir, "sheet_sales")
