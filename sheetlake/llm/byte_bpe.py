@@ -161,19 +161,23 @@ class PrefixEncoding:
 
 
 class PieceCache(dict):
-    """Encoded pieces; emptied when full, so memory stays bounded."""
+    """Encoded pieces. A full cache becomes the older one, and pieces used again come back from it, so common ones stay."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        known = self.vocabulary.ranks.get(data)
-        ids = [known] if known is not None else PrefixEncoding(self.vocabulary, data).tokens()
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        packed = pack(f"<{len(ids)}I", *ids)
+        packed = self.older.get(piece)
+        if packed is None:
+            data = piece.encode()
+            known = self.vocabulary.ranks.get(data)
+            ids = [known] if known is not None else PrefixEncoding(self.vocabulary, data).tokens()
+            packed = pack(f"<{len(ids)}I", *ids)
         if len(piece) <= 64:
+            if len(self) >= CACHED_PIECES:
+                self.older = dict(self)
+                self.clear()
             self[piece] = packed
         return packed
 
