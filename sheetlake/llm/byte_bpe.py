@@ -32,7 +32,7 @@ from sheetlake.session import ship_package
 SPLIT = r""" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Bounds what a worker keeps: it lives on after its tasks.
-CACHED_PIECES = 100_000
+CACHED_PIECES = 50_000
 STEP = 64
 ID = np.dtype("<u4")
 
@@ -52,7 +52,7 @@ class Vocabulary:
                 self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 0))
         self.fits = lru_cache(CACHED_PIECES)(self._fits)
         self.halves = lru_cache(None)(self._halves)
-        self.inner = lru_cache(CACHED_PIECES // 4)(self._inner)
+        self.inner = lru_cache(CACHED_PIECES // 2)(self._inner)
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for single bytes and tokens that merges never make."""

@@ -37,7 +37,7 @@ class Ranges:
     """Hashes of ranges of one byte array."""
 
     def __init__(self, data: np.ndarray, codes: np.ndarray = CODES):
-        size = max(1 << 21, 1 << int(len(data)).bit_length())
+        size = max(1 << 18, 1 << int(len(data)).bit_length())
         up, self.down = _powers(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(codes[data] * up[: len(data)], out=self.sums[1:])

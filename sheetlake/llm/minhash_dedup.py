@@ -38,7 +38,7 @@ CHUNK = 6
 PLACES = CHUNKS * CHUNK
 #: Pairs of sets at 80 percent similarity differ in 12 places on average, and one in ten thousand in more than these.
 MOST_DIFFERENT = 24
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
 SLICE = 1 << 14
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
