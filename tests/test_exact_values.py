@@ -58,3 +58,24 @@ def test_a_small_column_inside_a_large_one(spark):
     found = {r.left_table: r.containment_est for r in infer.containment_estimates(small.unionByName(large)).collect()}
     assert found["small"] == 1.0
     assert found.get("large", 0) < 0.01
+
+
+def test_text_columns_are_profiled_by_their_type(spark):
+    columns = {1: ["10", "9", "009"[2:], " ", None], 2: ["2.50", "2.5", "-1e1"], 3: ["b", "a", "B", "b"], 4: [None, ""]}
+    cells = spark.createDataFrame([(c, v) for c, vs in columns.items() for v in vs], "position int, value string")
+    found = {r.position: tuple(r)[1:] for r in profile.profile_text(cells, ["position"]).collect()}
+    assert found == {
+        1: ("bigint", 5, 2, 2, "9", "10", 28 / 3),
+        2: ("double", 3, 0, 3, "-1e1", "2.5", -5 / 3),
+        3: ("string", 4, 0, 3, "B", "b", None),
+        4: ("string", 2, 2, 0, None, None, None),
+    }
+
+
+def test_every_column_of_every_file_is_profiled(spark):
+    from sheetlake.plans import lake
+    from tests.conftest import data_root
+    rows = lake.catalog_file_profile(spark, f"{data_root()}/sf0.001").collect()
+    assert len({(r.filename, r.position) for r in rows}) == len(rows) > 100
+    assert {"bigint", "string"} <= {r.data_type for r in rows}
+    assert all(r.n_blank + r.n_distinct <= r.n_rows for r in rows)
