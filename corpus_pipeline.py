@@ -24,9 +24,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group: that with the smallest id. Texts without words all stay."""
     groups = materialize(minhash_dedup.near_duplicates(docs), "groups")
-    rows = groups.where("n_shingles > 0").groupBy("component_id", "doc_id", "text_key").agg(F.count("*").alias("copies"))
+    rows = groups.where("n_shingles > 0").groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("copies"))
     last = F.col("doc_id").isNull()
-    first = rows.groupBy("component_id").agg(F.min_by(F.struct("doc_id", "text_key", "copies"), F.struct(last, "doc_id", "text_key")).alias("first"))
+    first = rows.groupBy("component").agg(F.min_by(F.struct("doc_id", "text_key", "copies"), F.struct(last, "doc_id", "text_key")).alias("first"))
     empty = groups.where("n_shingles = 0").select("doc_id", "text_key", F.lit(1).cast("long").alias("copies")).distinct()
     keep = materialize(first.select("first.*").unionByName(empty), "kept").withColumnsRenamed({"doc_id": "__id", "text_key": "__key", "copies": "__copies"})
     same_row = docs["doc_id"].eqNullSafe(F.col("__id")) & (F.xxhash64(docs["text"]) == F.col("__key"))

@@ -158,14 +158,16 @@ def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, least_similarity: int = LEAST_SIMILARITY) -> DataFrame:
-    """(key, text_key, n_shingles, component_id) for each row of ``docs``.
+    """(key, text_key, n_shingles, component_id, component) for each row of ``docs``.
 
     Texts are linked if their shingle sets' intersection is at least
     ``least_similarity`` percent of their union; ``component_id`` is the
-    smallest key that links lead to, the row's own included. ``text_key`` is a
-    hash of the text, which tells rows with a repeated key apart. Texts without
-    words, null or empty, are linked with nothing. A null key counts as larger
-    than any other. Other columns are left out.
+    smallest key that links lead to, the row's own included. Keys may be null or
+    repeated, so only ``component``, a number, tells groups apart; it is null for
+    texts without words. ``text_key`` is a hash of the text, which tells rows
+    with a repeated key apart. Texts without words, null or empty, are linked
+    with nothing. A null key counts as larger than any other. Other columns are
+    left out.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
@@ -213,7 +215,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     named = sets.join(groups, "id", "left").select("same", "key", F.coalesce("component", "id").alias("component"))
     lowest = named.groupBy("component").agg(F.min("key").alias("component_id"))
-    of_set = named.join(lowest, "component").select("same", "component_id")
+    of_set = named.join(lowest, "component").select("same", "component_id", "component")
     return rows.join(of_set, "same", "left").select(
-        F.col("key").alias(key), "text_key", F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id")
+        F.col("key").alias(key), "text_key", F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"), "component"
     )

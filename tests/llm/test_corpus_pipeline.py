@@ -52,3 +52,10 @@ def test_stages_stand_odd_rows(spark, tables):
         for name, stage in corpus_pipeline.STAGES[1:]:
             found = stage(spark, docs, tables).count()
             assert found == (len(rows) - 2 if rows and name == "near_duplicates" else len(rows))
+
+
+def test_different_texts_stay_whatever_their_ids(spark, tables):
+    texts = [(None, prose(1, 60)), (None, prose(2, 60)), (None, prose(2, 60)), (8, prose(3, 60)), (8, prose(4, 60)), (9, prose(4, 60))]
+    docs = spark.createDataFrame([(i, t, "en", "made-up", len(t)) for i, t in texts], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, tables).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(prose(1, 60), None), (prose(2, 60), None), (prose(3, 60), 8), (prose(4, 60), 8)])
