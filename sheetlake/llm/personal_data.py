@@ -1,8 +1,9 @@
 """Personal data in texts: patterns propose, checksums confirm, context adjusts.
 
 Email addresses, IP addresses, payment cards and phone numbers are reported
-whenever their pattern and their check hold. Account numbers (IBAN) must pass
-the mod-97 check. Social security numbers have no checksum, so they count only
+whenever their pattern and their check hold. Account numbers (IBAN) must have
+their country's length, so that a word after them is not taken for a part, and
+pass the mod-97 check. Social security numbers have no checksum, so they count only
 when a word such as "ssn" stands shortly before them.
 
 Everything is one projection of built-in functions: no shuffle, no Python.
@@ -18,12 +19,21 @@ from pyspark.sql import functions as F
 from sheetlake.llm import spans
 
 BASE = ("email", "ip", "card", "phone")
+#: Length of an account number (IBAN), and the countries that use it.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(rf"(?<=(?:{codes.replace(' ', '|')})..)(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_COUNTRIES.items())
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-](?:(?<![A-Za-z0-9._%+-]{2})|(?<=\G.))[A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    "iban": r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}(?:" + _ACCOUNT + r")(?![A-Za-z0-9])",
     "ssn": r"[0-9](?<![0-9-]{2})[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 #: A cheap test that any match must pass, so that most texts skip the pattern.
