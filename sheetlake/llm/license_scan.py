@@ -55,13 +55,14 @@ RULES = [
 #: Each known sentence holds one of these; others are not looked up.
 HINTS = ("licen", "permission", "permitted", "copyright", "redistribut", "public domain")
 
-#: A stop before white space or the end, a list mark at a line's start, or an empty line ends a sentence.
-SENTENCE_END = r"[.!?;:]+(?=\s|$)|\n[\x20\t]*\n"
+#: A stop before white space or the end ends a sentence, and so does a line without letters and digits: an empty one, or a bare comment mark.
+STOP = r"[.!?;:]+(?=\s|$)"
+SENTENCE_END = STOP + r"|(?:\r\n?+|\n)[^\p{L}\p{N}\r\n]*+[\r\n]"
 
 
 def sentence_key(sentence: str) -> str:
     """The plain form of a known sentence: what ``_plain`` and the splitting below leave of it."""
-    parts = [re.sub(r"[^a-z0-9.]+", " ", p.lower()).strip() for p in re.split(SENTENCE_END, sentence)]
+    parts = [re.sub(r"[^a-z0-9.]+", " ", p.lower()).strip() for p in re.split(STOP, sentence)]
     return max(parts, key=len)
 
 
@@ -79,7 +80,7 @@ def licence_ids(text: Column, rules=RULES) -> Column:
     hinted = lambda s: reduce(or_, [F.contains(s, F.lit(h)) for h in HINTS])
 
     def of_sentence(s: Column) -> Column:
-        lines = F.transform(F.split(s, "\n"), place)
+        lines = F.transform(F.split(s, "[\r\n]+"), place)
         return F.when(place(s) > 0, F.array(place(s))).otherwise(lines)
 
     sentences = F.filter(F.split(F.lower(text), SENTENCE_END), hinted)
