@@ -12,6 +12,7 @@ and reports the bytes in between as a gap, so damage costs no later record.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -20,16 +21,20 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sheetlake.session import ship_package
 
 LEAST_SHARED_BYTES = 1000
 #: Bounds an archive file, which is read as a whole.
 PAGES_PER_FILE = 10_000
+#: Last byte of each compressed record.
+LAST = "\0"
 END = "\r\n\r\n"
 ID = "urn:page:"
 SCHEMA = "file string, start bigint, end bigint, problem string, type string, id string, refers_to string, uri string, digest string, payload_bytes bigint, payload binary"
 BATCH_BYTES = 16 << 20
+PIECE = 1 << 16
 
 _START = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = b"\x1f\x8b\x08"
@@ -70,10 +75,31 @@ def records(pages: DataFrame, key: str = "page_id", url: str = "url", body: str
     return page.select(F.concat(head, F.lit(END), block).alias("record"))
 
 
+def _compressed(record: str) -> bytes:
+    """A record with its closing empty lines as a gzip member of its own, which ends in ``LAST``.
+
+    A member ends in its length's highest byte, 0 below 16 MiB. After a larger
+    one follows an empty member.
+    """
+    data = gzip.compress(record.encode() + END.encode(), 6, mtime=0)
+    return data if data.endswith(LAST.encode()) else data + gzip.compress(b"", mtime=0)
+
+
+@F.arrow_udf(T.BinaryType())
+def _members_without_last(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for part in texts:
+        yield pa.array((_compressed(t.as_py())[:-1] for t in part), pa.binary())
+
+
 def write_archives(pages: DataFrame, path: str, **columns: str) -> None:
-    """Writes ``records`` of the pages as gzip-compressed archive files in a new folder."""
-    out = records(pages, **columns).write.option("lineSep", END).option("compression", "gzip")
-    out.option("maxRecordsPerFile", PAGES_PER_FILE).text(path)
+    """Writes ``records`` of the pages as archive files in a new folder, each record compressed by itself.
+
+    So damage to one record leaves the others readable. Spark's text writer
+    takes any bytes and adds each member's last one as its line end.
+    """
+    ship_package(pages.sparkSession)
+    out = records(pages, **columns).select(_members_without_last("record").cast("string").alias("member"))
+    out.write.option("lineSep", LAST).option("maxRecordsPerFile", PAGES_PER_FILE).text(path)
 
 
 def _members(data: bytes) -> Iterator[tuple[int, int, bytes, str | None]]:
@@ -86,17 +112,28 @@ def _members(data: bytes) -> Iterator[tuple[int, int, bytes, str | None]]:
         reader, parts, problem, read = zlib.decompressobj(31), [], None, at
         try:
             while read < len(data) and not reader.eof:
-                parts.append(reader.decompress(data[read : read + 65536]))
-                read += 65536
+                before = reader.copy()
+                parts.append(reader.decompress(data[read : read + PIECE]))
+                read += PIECE
             if not reader.eof:
                 problem = "truncated member"
         except zlib.error as e:
             problem = f"damaged member: {e}"
+            parts.extend(_up_to_error(before, data[read : read + PIECE]))
         end = min(read, len(data)) - len(reader.unused_data) if problem is None else _next_member(data, at + 1)
         yield at, end, b"".join(parts), problem
         at = end
 
 
+def _up_to_error(reader, piece: bytes) -> Iterator[bytes]:
+    """What a piece gives, byte by byte, before the place where it cannot be decompressed."""
+    try:
+        for i in range(len(piece)):
+            yield reader.decompress(piece[i : i + 1])
+    except zlib.error:
+        return
+
+
 def _next_member(data: bytes, at: int) -> int:
     """Where the next member starts whose first bytes can be decompressed, or the end."""
     while (at := data.find(_MEMBER, at)) >= 0:
