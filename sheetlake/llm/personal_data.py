@@ -4,7 +4,8 @@ Email addresses, IP addresses, payment cards and phone numbers are reported
 whenever their pattern and their check hold. Account numbers (IBAN) must have
 their country's length, so that a word after them is not taken for a part, and
 pass the mod-97 check. Social security numbers have no checksum, so they count only
-when a word such as "ssn" stands shortly before them.
+when a word such as "ssn" stands near them, or near a number that others close
+to each other link to them, as in a list.
 
 Everything is one projection of built-in functions: no shuffle, no Python.
 A pattern tests one character first, then looks back, so that it goes on only
@@ -38,7 +39,7 @@ PATTERNS = {
 }
 #: A cheap test that any match must pass, so that most texts skip the pattern.
 NEEDS = {"email": "@", "phone": "+"}
-#: Words whose presence shortly before a span raises its score.
+#: Words whose presence shortly before or after a span raises its score.
 CONTEXT = {
     "email": "mail|contact|write",
     "ip": r"\bip\b|address|host|server",
@@ -95,13 +96,33 @@ def _holds(kind: str, value: Column) -> Column:
 def _scored(text: Column, found: Column, kind: str) -> Column:
     def add(s: Column) -> Column:
         first = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.lower(F.substring(text, first + 1, s["start"] - first))
-        score = F.lit(SCORES[kind]) + F.when(before.rlike(CONTEXT[kind]), CONTEXT_SCORE).otherwise(0.0)
+        before = F.substring(text, first + 1, s["start"] - first)
+        after = F.substring(text, s["end"] + 1, F.lit(CONTEXT_CHARS))
+        near = F.lower(F.concat(before, F.lit("\n"), after)).rlike(CONTEXT[kind])
+        score = F.lit(SCORES[kind]) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
         return F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), score.alias("score"))
 
     return F.transform(found, add)
 
 
+def _confirmed(scored: Column) -> Column:
+    """The spans with a sufficient score, and those that a chain of close spans links to one; these get the least score.
+
+    Each span is written as 1 or 0, with a bar before it where a chain starts.
+    One 1 in a chain then turns all its places to 1.
+    """
+
+    def confirm(s: Column) -> Column:
+        previous = F.concat(F.slice(s, 1, 1), F.slice(s, F.lit(1), F.size(s) - 1))
+        sign = lambda a, b: F.concat(F.when(a["start"] - b["end"] > CONTEXT_CHARS, "|").otherwise(""), F.when(a["score"] >= LEAST_SCORE, "1").otherwise("0"))
+        chains = F.split(F.array_join(F.zip_with(s, previous, sign), ""), r"\|")
+        signs = F.array_join(F.transform(chains, lambda c: F.when(F.contains(c, F.lit("1")), F.translate(c, "0", "1")).otherwise(c)), "")
+        raised = lambda a, sign: F.when(sign == "1", a.withField("score", F.greatest(a["score"], F.lit(LEAST_SCORE))))
+        return F.array_compact(F.zip_with(s, F.regexp_extract_all(signs, F.lit("[01]"), F.lit(0)), raised))
+
+    return F.flatten(F.transform(F.array(scored), lambda s: F.when(F.size(s) > 0, confirm(s)).otherwise(s)))
+
+
 def personal_spans(text: Column) -> Column:
     """All personal data of a text as {kind, start, end, value, score}, by kind, then start.
 
@@ -113,7 +134,7 @@ def personal_spans(text: Column) -> Column:
         if kind in NEEDS:
             hits = F.when(F.contains(text, F.lit(NEEDS[kind])), hits).otherwise(F.expr(spans.NO_SPANS))
         scored = _scored(text, hits, kind)
-        found.append(scored if kind in BASE else F.filter(scored, lambda s: s["score"] >= LEAST_SCORE))
+        found.append(scored if kind in BASE else _confirmed(scored))
     return F.concat(*found)
 
 

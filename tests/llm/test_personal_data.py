@@ -1,7 +1,5 @@
 """Account and social security numbers are found whatever stands around them. All numbers are made up or taken from public examples."""
 
-import pytest
-
 from sheetlake.llm import personal_data
 from tests.llm.samples import documents
 
@@ -26,3 +24,20 @@ def test_account_numbers_end_where_their_country_says(spark):
         "[IBAN] A, [IBAN] B",
         texts[4],
     ]
+
+
+def test_social_security_numbers_share_their_context(spark):
+    numbers = [f"{i}-45-6789" for i in range(100, 140)]
+    far = " and so on" * 5
+    texts = [
+        "SSN: " + ", ".join(numbers),
+        ", ".join(numbers) + " (SSN)",
+        f"123-45-6789{far} 123-45-6780, ssn 123-45-6781{far} 123-45-6782",
+        "part 123-45-6789, part 123-45-6780",
+    ]
+    assert masked(spark, texts) == [
+        "SSN: " + ", ".join(["[SSN]"] * 40),
+        ", ".join(["[SSN]"] * 40) + " (SSN)",
+        f"123-45-6789{far} [SSN], ssn [SSN]{far} 123-45-6782",
+        texts[3],
+    ]
