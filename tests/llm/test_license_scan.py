@@ -29,3 +29,25 @@ def test_line_ends_and_comment_marks_do_not_hide_a_licence(spark):
         forms = [text, block(text, "//"), block(text, " *", "/*\n", " */\n"), block(text, "#")]
         forms += [f.replace("\n", "\r\n") for f in forms] + [text.replace("\n", "\r")]
         assert licences(spark, forms) == [[name]] * len(forms)
+
+
+def test_longer_licences_replace_those_they_contain(spark):
+    two = full_text(*sentences("BSD-2-Clause"))
+    three = full_text(*sentences("BSD-3-Clause"))
+    named = full_text(*(s.replace("the copyright holder", "Some Body Inc.") for s in sentences("BSD-3-Clause")))
+    assert licences(spark, [two, three, named, three + two, two + three]) == [["BSD-2-Clause"], ["BSD-3-Clause"], ["BSD-3-Clause"]] + [["BSD-2-Clause", "BSD-3-Clause"]] * 2
+
+
+def test_gnu_licences_are_told_apart(spark):
+    start = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License"
+    by = " as published by the Free Software Foundation"
+    later = " either version {} of the License, or (at your option) any later version."
+    texts = {
+        start.format("General") + by + ";" + later.format(2): "GPL-2.0-or-later",
+        start.format("General") + by + ";" + later.format(3): "GPL-3.0-or-later",
+        start.format("General") + " version 2" + by + ".": "GPL-2.0-only",
+        start.format("General") + by + "; version 2.": "GPL-2.0-only",
+        start.format("Lesser General") + by + ";" + later.format(2.1): "LGPL-2.1-or-later",
+        start.format("Affero General").replace(";", ":") + by + "," + later.format(3): "AGPL-3.0-or-later",
+    }
+    assert licences(spark, [full_text(t) for t in texts]) == [[name] for name in texts.values()]
