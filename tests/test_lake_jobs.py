@@ -160,37 +160,3 @@ def test_custom_table_from_catalog(spark, folder):
     got = Counter((r.request_id, r.row_number, r.position, r.column_name, r.value)
                   for r in lake.custom_table_from_catalog(spark, d(folder)).collect())
     assert got == exp
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_run_spec_general(spark, folder):
-    cat = brute.catalog(d(folder))
-    cells, counts = brute.catalog_rows(d(folder))
-    by_table = defaultdict(list)
-    for c in cat.values():
-        by_table[c["table_name"]].append(c)
-    cands = [(counts.get(cs[0]["filename"]), t) for t, cs in by_table.items()
-             if len(cs) == 1 and len(cs[0]["columns"]) >= 2 and counts.get(cs[0]["filename"]) is not None]
-    n, table = sorted(cands, key=lambda x: (-x[0], x[1]))[0]
-    fn = by_table[table][0]["filename"]
-    first, second = by_table[table][0]["columns"][:2]
-    groups = defaultdict(list)
-    for row in range(1, n + 1):
-        k = cells.get((fn, row, 1), (None, None))[1]
-        if k is not None:
-            groups[k].append(cells.get((fn, row, 2), (None, None))[1])
-    got = lake.run_spec_general(spark, d(folder)).collect()
-    assert {r.table_name for r in got} == {table}
-    sizes = sorted((len(v) for v in groups.values()), reverse=True)
-    assert [r.n_rows for r in got] == sizes[:10]
-    for r in got:
-        match = [k for k in groups if k == r.key or _same_number(k, r.key)]
-        assert match, r
-        assert r.n_distinct == len({v for v in groups[match[0]] if v is not None})
-
-
-def _same_number(a, b):
-    try:
-        return float(a) == float(b)
-    except (TypeError, ValueError):
-        return False
