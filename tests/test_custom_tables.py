@@ -14,9 +14,12 @@ ORDERS = b"order_id,customer_id,qty\n10,1,5\n11,2,1\n12,9,7\n13,,2\n14,1,3\n"
 OTHER = b"x,y\n1,2\n"
 
 
-def made_up_tables(spark, folder):
+REGIONS = b"region,manager\nNorth,Mo\nSouth,Su\n"
+
+
+def made_up_tables(spark, folder, more_files=(), more_requests=()):
     t0 = dt.datetime(2024, 5, 1, 12, 0, 0)
-    files = [(1, "customers.csv", CUSTOMERS), (2, "orders.csv", ORDERS), (3, "other.csv", OTHER)]
+    files = [(1, "customers.csv", CUSTOMERS), (2, "orders.csv", ORDERS), (3, "other.csv", OTHER), *more_files]
     up = [(sid, 100, i, t0, name, "text/csv", len(b), b) for i, (sid, name, b) in enumerate(files)]
     spark.createDataFrame(up, "submission_id long, batch_id long, batch_pos int, submitted_at timestamp_ntz, "
                               "filename string, mime_type string, size_bytes long, content binary") \
@@ -28,7 +31,8 @@ def made_up_tables(spark, folder):
     reqs = [(1, 1, t0, None, "order_id, qty, name, region"),
             (2, 1, t0, "c", " name , region,,"),
             (3, 1, t0, None, "order_id, x"),
-            (4, 1, t0, None, "order_id, nope")]
+            (4, 1, t0, None, "order_id, nope"),
+            *((i, 1, t0, None, spec) for i, spec in more_requests)]
     spark.createDataFrame(reqs, "request_id long, session_id long, requested_at timestamp_ntz, "
                                 "table_label string, column_spec string") \
         .coalesce(1).write.parquet(f"{folder}/table_requests.parquet")
@@ -37,8 +41,9 @@ def made_up_tables(spark, folder):
 def test_custom_tables_single_and_joined(spark):
     folder = tempfile.mkdtemp(prefix="custom-input-")
     made_up_tables(spark, folder)
-    got = {(r.request_id, r.row_number, r.position): (r.column_name, r.value)
-           for r in lake.custom_table_from_catalog(spark, folder).collect()}
+    rows = lake.custom_table_from_catalog(spark, folder).collect()
+    got = {(r.request_id, r.row_number, r.position): (r.column_name, r.value) for r in rows if r.problem is None}
+    assert {r.request_id: r.problem for r in rows if r.problem} == {3: "no keys connect its files", 4: "unknown name nope"}
     exp = {}
     orders = [("10", "1", "5"), ("11", "2", "1"), ("12", "9", "7"), ("13", None, "2"), ("14", "1", "3")]
     people = {"1": ("Ann", "North"), "2": ("Bo", "South"), "3": ("Cy", None)}
@@ -54,6 +59,16 @@ def test_custom_tables_single_and_joined(spark):
     assert got == exp
 
 
+def test_keys_are_followed_through_other_files(spark):
+    folder = tempfile.mkdtemp(prefix="custom-input-")
+    made_up_tables(spark, folder, [(4, "regions.csv", REGIONS)], [(5, "order_id, manager"), (6, None)])
+    rows = lake.custom_table_from_catalog(spark, folder).where("request_id > 4").collect()
+    managers = ["Mo", "Su", None, None, "Mo"]
+    got = {(r.row_number, r.column_name): r.value for r in rows if r.request_id == 5}
+    assert got == {(i, "order_id"): str(9 + i) for i in range(1, 6)} | {(i, "manager"): m for i, m in enumerate(managers, start=1)}
+    assert [r.problem for r in rows if r.request_id == 6] == ["names no column"]
+
+
 def test_compose_from_named_frames(spark):
     from sheetlake.operators import compose
     import pytest

@@ -157,6 +157,8 @@ def test_custom_table_from_catalog(spark, folder):
             if st == "found":
                 for row, v in by_file[(fn, col)]:
                     exp[(r["request_id"], row, pos, col, v)] += 1
-    got = Counter((r.request_id, r.row_number, r.position, r.column_name, r.value)
-                  for r in lake.custom_table_from_catalog(spark, d(folder)).collect())
+    rows = lake.custom_table_from_catalog(spark, d(folder)).collect()
+    got = Counter((r.request_id, r.row_number, r.position, r.column_name, r.value) for r in rows if r.problem is None)
     assert got == exp
+    asked = {r["request_id"] for r in brute.rows(d(folder), "table_requests")}
+    assert asked - {k[0] for k in exp} == {r.request_id for r in rows if r.problem}
