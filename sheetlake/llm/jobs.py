@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetlake.llm import (
     byte_bpe,
+    collocations,
     compression_quality,
     decontaminate,
     embedding_dedup,
@@ -14,6 +15,8 @@ from sheetlake.llm import (
     minhash_dedup,
     personal_data,
     secret_scan,
+    sharding,
+    source_divergence,
     spans,
     suffix_dedup,
     warc,
@@ -109,3 +112,22 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats elsewhere, and a digest of what stays."""
     found = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words differ from those of each other source of its language, and the words it uses most of all."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of each language whose words hold together."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def training_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """The shard of each document and its place there; shards have equal numbers of documents."""
+    text = F.coalesce("text", F.lit(""))
+    placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), shards)
+    size = (F.octet_length(text) + 1).cast("long")
+    no_shard = F.lit(None).cast("int")
+    return placed.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", no_shard.alias("grown_shard"))
