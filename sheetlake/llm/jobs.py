@@ -127,7 +127,6 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """The shard of each document and its place there; shards have equal numbers of documents."""
     text = F.coalesce("text", F.lit(""))
-    placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), shards)
-    size = (F.octet_length(text) + 1).cast("long")
-    no_shard = F.lit(None).cast("int")
-    return placed.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", no_shard.alias("grown_shard"))
+    measures = {"size": (F.octet_length(text) + 1).cast("long"), "text_crc32": F.crc32(text)}  # taken first, so that no text is shuffled
+    placed = sharding.assign_shards(read_table(spark, data_dir, "documents").withColumns(measures), shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
