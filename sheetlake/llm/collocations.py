@@ -1,27 +1,29 @@
 """Phrases whose words stand together more often than chance has it.
 
-A phrase that occurs often enough consists of words and shorter phrases that do
-so too. Finding them takes three readings of the texts:
+A phrase is frequent only if all shorter phrases in it are. Finding the frequent
+ones takes a few readings of the texts:
 
-1. Occurrences are counted by a hash of the phrase. Different phrases with one
-   hash only add to each other, so no frequent phrase is missed.
-2. The candidates, phrases whose hash is frequent, are written out.
+1. Phrases are counted by a 64-bit hash, first single words and pairs, then
+   longer ones whose parts are frequent. A hash that several phrases share only
+   counts too high, so no frequent phrase is missed.
+2. The phrases behind the frequent hashes, the candidates, are written out.
 3. A double-array trie of the candidates is broadcast. All places of a text move
    through it at the same time, one level after the other, and each phrase that
    a place arrives at is counted.
 
 The trie has a fixed largest size. If there are more candidates, it takes the most
-frequent ones, which make up most occurrences; the others are counted by
-grouping their occurrences in the third reading.
+frequent ones, which make up most occurrences; the third reading then counts the
+others by their hashes.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,8 @@ FILTER_BITS = 28
 _BORDER = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _GAP = _BORDER | np.isin(np.arange(256), list(b" \t"))
 _NEXT = np.uint64(0xC2B2AE3D27D4EB4F)
+#: Ends sorted arrays of hashes, so that each look-up finds a place.
+LAST = np.array([2**64 - 1], np.uint64)
 #: A word's number is followed in the trie as two digits of this many bits.
 DIGIT_BITS = 11
 DIGITS = 1 << DIGIT_BITS
@@ -76,9 +80,6 @@ class Words:
             total = total * _NEXT + self.hashes[first + i]
         return first, mix(total + np.uint64(size))
 
-    def text(self, first: int, size: int) -> bytes:
-        return b" ".join(self.data[self.starts[i] : self.ends[i]] for i in range(first, first + size))
-
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, list[str]]]:
     """The words of a few texts at a time, and the texts' languages."""
@@ -96,11 +97,21 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, list[str]
             yield Words(texts, salts), langs
 
 
-def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words, _ in _parts(batches):
-        for size in range(1, MOST_WORDS + 1):
-            found, n = np.unique(words.phrases(size)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+def _hash_counter(sizes: tuple[int, ...], shorter: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts phrases of these sizes by their hashes. With ``shorter``, the frequent phrases of one word less, others are left out that hold a rare one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, _ in _parts(batches):
+            for size in sizes:
+                first, hashes = words.phrases(size)
+                if shorter:
+                    frequent = np.zeros(len(words.hashes) + 1, bool)
+                    start, found = words.phrases(size - 1)
+                    frequent[start] = _in_filter(shorter.value, found)
+                    hashes = hashes[frequent[first] & frequent[first + 1]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(hashes.view(np.int64), return_counts=True)], ["hash", "n"])
+
+    return count
 
 
 def _in_filter(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -118,35 +129,16 @@ def _filter_table(hashes: DataFrame) -> np.ndarray:
     return table.view(np.uint8)
 
 
-WRITTEN = "hash long, lang string, phrase binary, words array<long>, n long"
-
-
-def _written(words: Words, langs: list[str], size: int, first: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """One row for each distinct phrase among these, with its number of occurrences."""
-    hashes, at, n = np.unique(hashes, return_index=True, return_counts=True)
-    first = first[at]
-    of_words = list(words.hashes[first[:, None] + np.arange(size)].view(np.int64))
-    lang = [langs[i] for i in words.texts[first].tolist()]
-    return _rows(hash=hashes.view(np.int64), lang=lang, phrase=[words.text(i, size) for i in first.tolist()], words=of_words, n=n)
-
-
-def _rows(**columns: list | np.ndarray) -> pa.RecordBatch:
-    """Rows of WRITTEN in which all other columns are null."""
-    size = len(columns["n"])
-    types = {"hash": pa.int64(), "lang": pa.string(), "phrase": pa.binary(), "words": pa.list_(pa.int64()), "n": pa.int64()}
-    return pa.RecordBatch.from_arrays([pa.array(columns[c], t) if c in columns else pa.nulls(size, t) for c, t in types.items()], list(types))
-
-
 class Trie:
     """A double-array trie: the next state lies at ``base[state] + digit`` if ``check`` there names the state."""
 
     def __init__(self, phrases: list[np.ndarray]):
         """``phrases[k]`` has the word hashes of phrases of k + 1 words, one row each. They are numbered in that order."""
-        self.words = np.unique(np.concatenate([p.ravel() for p in phrases]))
+        self.words = np.unique(np.concatenate([*(p.ravel() for p in phrases), LAST]))
         keys = []
         for rows in phrases:
             number = np.searchsorted(self.words, rows)
-            keys.append(np.stack([number >> DIGIT_BITS, number & (DIGITS - 1)], axis=2).reshape(len(rows), -1))
+            keys.append(np.stack([number >> DIGIT_BITS, number & (DIGITS - 1)], axis=2).reshape(len(rows), 2 * rows.shape[1]))
         node = [np.zeros(len(k), np.int64) for k in keys]
         parents, digits, size = [np.array([-1])], [np.array([0])], 1
         for depth in range(2 * len(phrases)):
@@ -196,7 +188,7 @@ class Trie:
     def walk(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Moves on from every word at once. For each size, the first words of the phrases that end there, and the phrases' numbers."""
         number = np.searchsorted(self.words, words.hashes)
-        number[self.words[np.minimum(number, len(self.words) - 1)] != words.hashes] = -1
+        number[self.words[number] != words.hashes] = -1
         first, state = np.arange(len(number)), np.zeros(len(number), np.int64)
         for size in range(1, MOST_WORDS + 1):
             going = first + size <= len(number)
@@ -212,65 +204,97 @@ class Trie:
             yield size, first[ends >= 0], ends[ends >= 0]
 
 
-def _trie_of(names: DataFrame) -> tuple[Trie, np.ndarray] | None:
-    """A trie of the named phrases, and their hashes by number."""
-    found = [names.where(F.size("words") == size).select("hash", "words").toArrow() for size in range(1, MOST_WORDS + 1)]
-    if not found[0].num_rows:
-        return None
-    rows = [t.column("words").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, size) for size, t in enumerate(found, 1)]
-    return Trie(rows), np.concatenate([t.column("hash").to_numpy() for t in found])
+NAMED = "hash long, lang string, words array<long>, word string"
 
 
-def _phrase_counts(texts: DataFrame) -> DataFrame:
-    """(lang, phrase, n) of all phrases that occur at least LEAST_COUNT times; a null phrase counts a language's words."""
-    spark = texts.sparkSession
-    hashed = texts.mapInArrow(_count_hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    band = F.floor(8 * F.log2("n")).cast("int")
-    hashed = materialize(hashed.where(F.col("n") >= LEAST_COUNT).withColumn("band", band), "frequent-hashes")
-    room, lowest = TRIE_PHRASES, 1 << 10
-    for at, n in sorted(hashed.groupBy("band").count().collect(), reverse=True):
-        room -= n
-        if room < 0:
-            break
-        lowest = at
-    in_trie, others = hashed.where(F.col("band") >= lowest), hashed.where(F.col("band") < lowest)
-    wanted = spark.sparkContext.broadcast(_filter_table(in_trie))
-    beyond = None if room >= 0 else spark.sparkContext.broadcast(_filter_table(others))
+def _namer(wanted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tells each wanted phrase's language and the hashes of its words, once per task, and spells out single words."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = LAST
         for words, langs in _parts(batches):
             for size in range(1, MOST_WORDS + 1):
                 first, hashes = words.phrases(size)
-                found = _in_filter(wanted.value, hashes)
-                yield _written(words, langs, size, first[found], hashes[found])
+                hashes, at = np.unique(hashes, return_index=True)
+                new = _in_filter(wanted.value, hashes) & (seen[np.searchsorted(seen, hashes)] != hashes)
+                hashes, first = hashes[new], first[at[new]]
+                seen = np.sort(np.concatenate([seen, hashes]), kind="stable")
+                lang = pa.array([langs[i] for i in words.texts[first].tolist()], pa.string())
+                of_words = words.hashes[first[:, None] + np.arange(size)].view(np.int64)
+                of_words = pa.ListArray.from_arrays(np.arange(0, of_words.size + 1, size, dtype=np.int32), pa.array(of_words.ravel()))
+                spelt = [words.data[words.starts[i] : words.ends[i]].decode("utf-8", "replace") for i in first.tolist()] if size == 1 else [None] * len(first)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), lang, of_words, pa.array(spelt, pa.string())], ["hash", "lang", "words", "word"])
+
+    return name
 
-    named = texts.mapInArrow(name, WRITTEN).groupBy("hash").agg(*(F.first(c).alias(c) for c in ("lang", "phrase", "words")))
-    named = materialize(named.join(in_trie, "hash", "left_semi"), "phrases")
-    shared = spark.sparkContext.broadcast(_trie_of(named))
+
+def _counter(shared: Broadcast, beyond: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the trie's phrases, others by their hashes if they are in ``beyond``, and the words of each language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, hashes = shared.value or (None, np.zeros(0, np.int64))
+        trie, hashes = shared.value
         counts, of_lang = np.zeros(len(hashes), np.int64), Counter()
         for words, langs in _parts(batches):
             for lang, n in zip(langs, np.bincount(words.texts, minlength=len(langs)).tolist()):
                 of_lang[lang] += n
-            known = {}
-            for size, first, ends in trie.walk(words) if trie else ():
+            for size, first, ends in trie.walk(words):
                 counts += np.bincount(ends, minlength=len(counts))
-                known[size] = first
-            for size in range(1, MOST_WORDS + 1) if beyond else ():
-                first, found = words.phrases(size)
-                rest = _in_filter(beyond.value, found) & ~np.isin(first, known.get(size, []))
-                yield _written(words, langs, size, first[rest], found[rest])
-        seen = np.flatnonzero(counts)
-        yield _rows(hash=hashes[seen], n=counts[seen])
-        yield _rows(lang=list(of_lang), n=list(of_lang.values()))
-
-    counted = materialize(texts.mapInArrow(count, WRITTEN), "phrase-counts")
-    of_trie = counted.where("hash is not null and phrase is null").groupBy("hash").agg(F.sum("n").alias("n")).join(named, "hash")
-    rest = counted.where("hash is null or phrase is not null").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    both = of_trie.select("lang", "phrase", "n").unionByName(rest)
-    return both.where(F.col("phrase").isNull() | (F.col("n") >= LEAST_COUNT)).withColumn("phrase", F.col("phrase").cast("string"))
+                if beyond:
+                    start, found = words.phrases(size)
+                    rest = _in_filter(beyond.value, found) & ~np.isin(start, first)
+                    yield _counts(*np.unique(found[rest].view(np.int64), return_counts=True))
+        met = np.flatnonzero(counts)
+        yield _counts(hashes[met], counts[met])
+        yield _counts(pa.nulls(len(of_lang), pa.int64()), list(of_lang.values()), list(of_lang))
+
+    return count
+
+
+def _counts(hashes: np.ndarray | pa.Array, n: np.ndarray | list[int], langs: list[str] | None = None) -> pa.RecordBatch:
+    langs = pa.nulls(len(n), pa.string()) if langs is None else pa.array(langs, pa.string())
+    return pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(n, pa.int64()), langs], ["hash", "n", "lang"])
+
+
+def _lowest_band(frequent: DataFrame) -> int:
+    """The least band from which on all phrases together fit in the trie."""
+    room, lowest = TRIE_PHRASES, 1 << 10
+    for band, n in sorted(frequent.groupBy("band").count().collect(), reverse=True):
+        room -= n
+        if room < 0:
+            break
+        lowest = band
+    return lowest
+
+
+def _phrase_counts(texts: DataFrame) -> DataFrame:
+    """(lang, phrase, n) of all phrases that occur at least LEAST_COUNT times; a null phrase counts a language's words."""
+    share = texts.sparkSession.sparkContext.broadcast
+    frequent, shorter = None, None
+    for sizes in ((1, 2), *((size,) for size in range(3, MOST_WORDS + 1))):
+        # each part of a text counts its own phrases first, so the rows to be shuffled hardly repeat
+        hashed = texts.mapInArrow(_hash_counter(sizes, shorter), "hash long, n long").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
+        hashed = materialize(hashed.where(F.col("n") >= LEAST_COUNT).select("hash", F.floor(8 * F.log2("n")).cast("int").alias("band")), "frequent-hashes")
+        shorter = share(_filter_table(hashed))
+        frequent = hashed if frequent is None else frequent.unionByName(hashed)
+
+    names = texts.mapInArrow(_namer(share(_filter_table(frequent))), NAMED).distinct()
+    names = materialize(names.join(frequent, "hash"), "phrases")
+    lowest = _lowest_band(frequent)
+    rest = frequent.where(F.col("band") < lowest)
+    beyond = None if rest.isEmpty() else share(_filter_table(rest))
+    in_trie = [names.where((F.col("band") >= lowest) & (F.size("words") == size)).select("hash", "words").toArrow() for size in range(1, MOST_WORDS + 1)]
+    rows = [t.column("words").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, size) for size, t in enumerate(in_trie, 1)]
+    trie = share((Trie(rows), np.concatenate([t.column("hash").to_numpy() for t in in_trie])))
+
+    counted = materialize(texts.mapInArrow(_counter(trie, beyond), "hash long, n long, lang string"), "phrase-counts")
+    totals = counted.where("hash is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    found = counted.where("hash is not null").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT).join(names, "hash")
+    spelt = names.where("word is not null")
+    for i in range(MOST_WORDS):
+        at = f"at_{i}"
+        found = found.withColumn(at, F.get("words", F.lit(i))).join(spelt.select(F.get("words", F.lit(0)).alias(at), F.col("word").alias(f"word_{i}")), at, "left")
+    phrase = F.concat_ws(" ", *(f"word_{i}" for i in range(MOST_WORDS)))
+    return found.select("lang", phrase.alias("phrase"), "n").unionByName(totals, allowMissingColumns=True)
 
 
 def collocations(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
