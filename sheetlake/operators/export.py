@@ -11,6 +11,8 @@ source. By default a write into an existing folder is refused.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -33,7 +35,6 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "\u0000empty\u0000",
     "multiLine": "true",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
@@ -81,10 +82,10 @@ def _write_workbook(df: DataFrame, path: str, overwrite: bool) -> None:
 def read_back(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
     """Read an export with the source schema, columns in the source order."""
     if fmt == "csv":
-        # a quoted empty field reads as a marker, told apart from an empty
-        # (null) field, and is turned back into the empty string
-        marker = CSV_READ_OPTIONS["emptyValue"]
-        df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+        # a quoted empty field reads as a marker, told apart from an empty (null) field, and is turned
+        # back into the empty string; a new random marker can't be a text of the data
+        marker = f"empty {uuid.uuid4()}"
+        df = spark.read.schema(schema).options(**CSV_READ_OPTIONS, emptyValue=marker).csv(path)
         df = df.select(*[F.when(F.col(f"`{f.name}`") == marker, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
                          if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
                          for f in schema.fields])

@@ -33,6 +33,24 @@ VIEW_THREADS = 8
 ALL_KINDS = ("column", "cell", "bad", "count")
 
 
+def parsed_table(fmt, content):
+    """(header, iterator of (row_number, values or None)) or (None, None)."""
+    if content is None:
+        return None, None
+    if fmt == "csv":
+        head, records = csvtext.read_records(content)
+        if not head.readable or not head.columns:
+            return None, None
+        return head.columns, ((r.row_number, r.values) for r in records)
+    try:
+        header, rows = xlsx.read_table(content)
+    except xlsx.WorkbookError:
+        return None, None
+    if not header:
+        return None, None
+    return header, enumerate(rows, start=1)
+
+
 def _parse_files(batches, want=ALL_KINDS):
     import pandas as pd
 
@@ -55,27 +73,10 @@ def _parse_files(batches, want=ALL_KINDS):
             v.clear()
         return out
 
-    def table_of(fmt, content):
-        """(header, iterator of (row_number, values or None)) or (None, None)."""
-        if content is None:
-            return None, None
-        if fmt == "csv":
-            head, records = csvtext.read_records(content)
-            if not head.readable or not head.columns:
-                return None, None
-            return head.columns, ((r.row_number, r.values) for r in records)
-        try:
-            header, rows = xlsx.read_table(content)
-        except xlsx.WorkbookError:
-            return None, None
-        if not header:
-            return None, None
-        return header, enumerate(rows, start=1)
-
     for pdf in batches:
         for fn, sid, fmt, content in zip(pdf["filename"], pdf["submission_id"], pdf["format"],
                                          pdf["content"]):
-            header, records = table_of(fmt, content)
+            header, records = parsed_table(fmt, content)
             if header is None:
                 if "count" in want:
                     emit("count", fn, None, None, None, None)
@@ -98,6 +99,14 @@ def _parse_files(batches, want=ALL_KINDS):
         yield flush()
 
 
+def with_contents(files: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """``(filename, submission_id, format, content)`` of the named files."""
+    fmt = F.when(names.is_csv(F.col("filename")), F.lit("csv")).otherwise(F.lit("workbook"))
+    return (files.select("filename", "submission_id", fmt.alias("format"))
+            .join(uploaded.select("submission_id", "content"), "submission_id", "left")
+            .select("filename", "submission_id", "format", "content"))
+
+
 def file_rows(files: DataFrame, uploaded: DataFrame, kinds: tuple[str, ...] = ALL_KINDS) -> DataFrame:
     """Header columns, cells, bad records and row counts of stored files.
 
@@ -109,10 +118,7 @@ def file_rows(files: DataFrame, uploaded: DataFrame, kinds: tuple[str, ...] = AL
     empty). The header is read by the same pass that reads the rows.
     ``kinds`` limits the kinds emitted (the file is parsed whole either way).
     """
-    fmt = F.when(names.is_csv(F.col("filename")), F.lit("csv")).otherwise(F.lit("workbook"))
-    staged = (files.select("filename", "submission_id", fmt.alias("format"))
-              .join(uploaded.select("submission_id", "content"), "submission_id", "left")
-              .select("filename", "submission_id", "format", "content"))
+    staged = with_contents(files, uploaded)
     want = tuple(kinds)
     return staged.mapInPandas(lambda batches: _parse_files(batches, want), ROW_SCHEMA)
 

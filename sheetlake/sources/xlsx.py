@@ -17,6 +17,7 @@ import posixpath
 import re
 import zipfile
 import zlib
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 from .csvtext import unique_names
@@ -54,10 +55,10 @@ def column_letters(index: int) -> str:
 
 
 def number_text(v: float) -> str:
-    """Shortest decimal text of a number; integers without '.0'."""
-    if math.isfinite(v) and v == int(v) and abs(v) < 1e16:
-        return str(int(v))
-    return repr(v)
+    """Shortest decimal text of a number, never with an exponent; integers without '.0'."""
+    if not math.isfinite(v):
+        return repr(v)
+    return format(Decimal(repr(v)), "f").removesuffix(".0")
 
 
 def _unescape(s: str) -> str:

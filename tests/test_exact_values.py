@@ -6,6 +6,7 @@ from sheetlake.functions import names
 from sheetlake.operators import compose, export, infer, profile
 from sheetlake.plans import relations, sheets
 from sheetlake.session import fresh_folder
+from sheetlake.sources import xlsx
 
 
 def test_sizes_round_half_up_on_whole_numbers(spark):
@@ -79,3 +80,21 @@ def test_every_column_of_every_file_is_profiled(spark):
     assert len({(r.filename, r.position) for r in rows}) == len(rows) > 100
     assert {"bigint", "string"} <= {r.data_type for r in rows}
     assert all(r.n_blank + r.n_distinct <= r.n_rows for r in rows)
+
+
+def test_workbook_numbers_have_no_exponent():
+    found = {0.00001: "0.00001", 1e16: "10000000000000000", 2.0: "2", -0.5: "-0.5", 1.5e-7: "0.00000015", 1.25e21: "1250000000000000000000", 0.1: "0.1"}
+    assert {v: xlsx.number_text(v) for v in found} == found
+
+
+def test_blank_cells_leave_a_column_its_type(spark):
+    cells = spark.createDataFrame([("a", "1"), ("a", " "), ("a", ""), ("a", None), ("a", "2"), ("b", " ")], "column string, value string")
+    found = {r.column: (r.n_values, r.n_nulls, r.inferred_type) for r in infer.infer_types(cells, ["column"]).collect()}
+    assert found == {"a": (2, 3, "bigint"), "b": (0, 1, "string")}
+
+
+def test_texts_like_markers_survive_an_export(spark):
+    rows = [("\0empty\0",), ("empty",), ("",), (" ",), ('"',)]
+    table, path = spark.createDataFrame(rows, "text string"), fresh_folder(spark, "export")
+    export.export(table, path, "csv")
+    assert sorted(tuple(r) for r in export.read_back(spark, path, "csv", table.schema).collect()) == sorted(rows)
