@@ -8,16 +8,17 @@ before it. Appending bytes therefore never changes earlier entries, and after
 an edit only entries near it change.
 
 Texts are split by a pattern first, and each piece is encoded by itself. Equal
-pieces are encoded once per worker, in a cache of bounded size.
+pieces of neighbouring texts are encoded once.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
 import math
 import os
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from struct import pack
 
 import numpy as np
@@ -31,25 +32,36 @@ from sheetlake.session import ship_package
 #: Splits a text into pieces: words, numbers, contractions, other signs, white space.
 SPLIT = r""" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: Bounds what a worker keeps: it lives on after its tasks.
+#: Bounds what a task keeps of the texts it has seen.
 CACHED_PIECES = 50_000
+#: Characters of texts whose pieces are held in memory at once.
+PART = 1 << 22
 STEP = 64
 ID = np.dtype("<u4")
+SHORT = [2, 1]
+
+
+def read_tokens(rank_file: bytes) -> Iterator[tuple[bytes, int]]:
+    """Each token of a rank file with its rank."""
+    for line in rank_file.splitlines():
+        if line.strip():
+            token, rank = line.split()
+            yield base64.b64decode(token), int(rank)
 
 
 class Vocabulary:
     """Tokens and their merge order, from the text of a rank file: one base64 token and its rank per line."""
 
     def __init__(self, rank_file: bytes):
-        lines = (line.split() for line in rank_file.splitlines() if line.strip())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.ranks = dict(read_tokens(rank_file))
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
-        #: The longest token for each ending of three bytes; other tokens are shorter than three.
-        self.reach: dict[bytes, int] = {}
-        for token in self.ranks:
+        #: The lengths of tokens with each ending of three bytes, longest first, and then those of shorter tokens.
+        self.lengths: dict[bytes, list[int]] = {}
+        for token in sorted(self.ranks, key=len, reverse=True):
             if len(token) > 2:
-                self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 0))
+                self.lengths.setdefault(token[-3:], []).append(len(token))
+        self.lengths = {ending: [*dict.fromkeys(sizes), *SHORT] for ending, sizes in self.lengths.items()}
         self.fits = lru_cache(CACHED_PIECES)(self._fits)
         self.halves = lru_cache(None)(self._halves)
         self.inner = lru_cache(CACHED_PIECES // 2)(self._inner)
@@ -107,6 +119,7 @@ class PrefixEncoding:
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
         self.vocabulary, self.data = vocabulary, data
         self._last: list[int | None] = [None] * len(data)
+        self._known, self._fits, self._lengths = vocabulary.ranks.get, vocabulary.fits, vocabulary.lengths.get
 
     def last(self, end: int) -> int:
         """The last token of the prefix that ends there."""
@@ -118,16 +131,25 @@ class PrefixEncoding:
         found = self._last[end - 1]
         if found is not None:
             return found
-        vocabulary, data = self.vocabulary, self.data
-        known, fits = vocabulary.ranks.get, vocabulary.fits
-        reach = vocabulary.reach.get(data[end - 3 : end], 2) if end > 2 else 2
-        for start in range(max(0, end - reach), end):
-            token = known(data[start:end])
-            if token is not None and (fits(self._find(start), token) if start else vocabulary.whole(token)):
-                self._last[end - 1] = token
-                return token
+        data, known, fits = self.data, self._known, self._fits
+        for size in self._lengths(data[end - 3 : end], SHORT) if end > 2 else SHORT:
+            if size <= end:
+                token = known(data[end - size : end])
+                if token is not None and (fits(self._find(end - size), token) if size < end else self.vocabulary.whole(token)):
+                    self._last[end - 1] = token
+                    return token
         raise ValueError(f"no token for byte {data[end - 1]}")
 
+    def become(self, data: bytes) -> None:
+        """Turns to another piece; entries of the prefix that both have stay."""
+        same = 0
+        for a, b in zip(self.data, data):
+            if a != b:
+                break
+            same += 1
+        self.data = data
+        self._last[same:] = [None] * (len(data) - same)
+
     def append(self, more: bytes) -> None:
         """Adds bytes at the end; entries of earlier prefixes stay as they are."""
         self.data += more
@@ -160,38 +182,48 @@ class PrefixEncoding:
         return found[::-1]
 
 
-class PieceCache(dict):
-    """Encoded pieces. A full cache becomes the older one, and pieces used again come back from it, so common ones stay."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = self.older.get(piece)
-        if packed is None:
-            data = piece.encode()
-            known = self.vocabulary.ranks.get(data)
-            ids = [known] if known is not None else PrefixEncoding(self.vocabulary, data).tokens()
-            packed = pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= 64:
-            if len(self) >= CACHED_PIECES:
-                self.older = dict(self)
-                self.clear()
-            self[piece] = packed
-        return packed
-
-
-_workers: dict[bytes, tuple[Vocabulary, PieceCache]] = {}
+class Encoder:
+    """Encodes texts, each distinct piece of a part of them once.
 
+    New pieces are worked out in alphabetical order, so that each only adds to the
+    prefix it shares with the one before. Pieces that come up in one part after another are kept.
+    """
 
-def _tools(rank_file: bytes) -> tuple[Vocabulary, PieceCache]:
-    """One vocabulary and cache per worker process, used by all its tasks."""
-    key = hashlib.sha256(rank_file).digest()
-    if key not in _workers:
-        vocabulary = Vocabulary(rank_file)
-        _workers[key] = vocabulary, PieceCache(vocabulary)
-    return _workers[key]
+    def __init__(self, vocabulary: Vocabulary, split: str = SPLIT):
+        self.vocabulary, self.find = vocabulary, regex.compile(split).findall
+        self.prefixes = PrefixEncoding(vocabulary)
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, piece: str) -> bytes:
+        data = piece.encode()
+        known = self.vocabulary.ranks.get(data)
+        if known is None:
+            self.prefixes.become(data)
+        ids = [known] if known is not None else self.prefixes.tokens()
+        return pack(f"<{len(ids)}I", *ids)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        found = [self.find(t) for t in texts]
+        pieces = set().union(*found)
+        again = pieces & self.known.keys()
+        codes = {p: self.known[p] for p in again}
+        codes.update((p, self._encode(p)) for p in sorted(pieces - again))
+        if len(codes) + len(self.known) > CACHED_PIECES:
+            self.known = {p: codes[p] for p in islice(again, CACHED_PIECES // 2)}
+        self.known.update((p, codes[p]) for p in islice(pieces - again, CACHED_PIECES - len(self.known)))
+        return [b"".join(map(codes.__getitem__, f)) for f in found]
+
+
+def _parts(texts: pa.Array) -> Iterator[list[str]]:
+    """A batch's texts in groups of about PART characters, which bounds the memory for their pieces."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text.as_py() or "")
+        size += len(part[-1])
+        if size >= PART:
+            yield part
+            part, size = [], 0
+    yield part
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -210,10 +242,11 @@ def encode(docs: DataFrame, rank_file: bytes, text: str = "text", into: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
 
     @F.arrow_udf("binary")
-    def ids(texts: pa.Array) -> pa.Array:
-        pieces = _tools(shared.value)[1]
-        find = regex.compile(split).findall
-        return pa.array([b"".join(map(pieces.__getitem__, find(t.as_py() or ""))) for t in texts], pa.binary())
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # made anew for each task, so that workers keep nothing of it afterwards
+        encoder = Encoder(Vocabulary(shared.value), split)
+        for texts in batches:
+            yield pa.array((code for part in _parts(texts) for code in encoder.encode(part)), pa.binary())
 
     # Declared non-deterministic so that the optimizer never runs it twice.
     return docs.withColumn(into, ids.asNondeterministic()(F.col(text)))
@@ -225,8 +258,9 @@ def decode(docs: DataFrame, rank_file: bytes, tokens: str = "tokens", into: str
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
 
     @F.arrow_udf("binary")
-    def data(packed: pa.Array) -> pa.Array:
-        token = _tools(shared.value)[0].tokens.__getitem__
-        return pa.array([b"".join(map(token, np.frombuffer(p.as_py() or b"", ID).tolist())) for p in packed], pa.binary())
+    def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        token = {rank: token for token, rank in read_tokens(shared.value)}.__getitem__
+        for packed in batches:
+            yield pa.array([b"".join(map(token, np.frombuffer(p.as_py() or b"", ID).tolist())) for p in packed], pa.binary())
 
     return docs.withColumn(into, data.asNondeterministic()(F.col(tokens)))
