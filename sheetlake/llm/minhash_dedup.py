@@ -12,8 +12,11 @@ Links are only needed to tell groups apart. Of the texts with a common key, the
 one that shares most keys with others is their hub, mostly the original of many
 edited copies. Each text is compared with its nearest hub first, and with its
 other hubs if they are still in different groups. That joins large groups by
-about one comparison per text. Then all pairs with a common key that are still
-in different groups are compared.
+about one comparison per text. What is left are texts that share a key with
+another group. Most of them were edited too much to be linked with anything: a text
+needs at least the asked-for part of its shingles in common with another one, so
+those that have more shingles of their own are done with. Only the others are
+compared pair by pair.
 """
 
 from __future__ import annotations
@@ -150,6 +153,25 @@ def _similar(size: int, least: int) -> Column:
     return similar
 
 
+def _with_partners(texts: DataFrame, size: int, least: int) -> DataFrame:
+    """The ids of texts (id, text) that share enough of their shingles with any others of these to be linked."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, done = batch.column("id").to_numpy(), 0
+            for part in _parts(batch.column("text")):
+                sets = shingle_sets(part, size)
+                owner = np.repeat(ids[done : done + len(part)], [len(s) for s in sets])
+                done += len(part)
+                found = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(found)], ["id", "shingle"])
+
+    owners = texts.select("id", "text").mapInArrow(shingles, "id long, shingle long").groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("owners"))
+    own = owners.where("owners = 1").groupBy("id").agg(F.count("*").alias("own"))
+    enough = 100 * (F.col("n") - F.coalesce("own", F.lit(0))) >= least * F.col("n")
+    return texts.select("id", "n").join(own, "id", "left").where(enough).select("id")
+
+
 def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of set numbers with their signatures' distance, if it is small enough."""
     side = lambda n: sets.select(F.col("id").alias(n), F.col("signature").alias(f"signature_{n}"))
@@ -175,8 +197,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     rows = materialize(described.select("key", "text_key", "set.*"), "signatures")
 
     first = F.min(F.struct(F.col("key").isNull().alias("last"), "key", "text_key"))
-    sets = rows.where("n > 0").groupBy("same").agg(first.alias("first"), F.first("signature").alias("signature"))
-    sets = materialize(sets.select(F.monotonically_increasing_id().alias("id"), "same", "first.key", "first.text_key", "signature"), "sets")
+    sets = rows.where("n > 0").groupBy("same").agg(first.alias("first"), F.first("signature").alias("signature"), F.min("n").alias("n"))
+    sets = materialize(sets.select(F.monotonically_increasing_id().alias("id"), "same", "first.key", "first.text_key", "signature", "n"), "sets")
 
     listed = sets.select("id", F.explode(_chunk_keys("signature")).alias("chunk"))
     sizes = listed.groupBy("chunk").agg(F.count("*").alias("n")).where("n > 1")
@@ -185,9 +207,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     hubs = shared.join(weights, "id").groupBy("chunk").agg(F.max(F.struct("weight", "id")).alias("hub")).select("chunk", "hub.id")
     hubs = materialize(hubs.withColumnRenamed("id", "hub"), "hubs")
 
-    needed = shared.select("id").distinct().join(sets.select("id", "key", "text_key"), "id")
+    needed = shared.select("id").distinct().join(sets.select("id", "key", "text_key", "n"), "id")
     same_row = F.col("t.key").eqNullSafe(F.col("n.key")) & (F.col("t.text_key") == F.col("n.text_key"))
-    bodies = texts.alias("t").join(needed.alias("n"), same_row).groupBy("id").agg(F.first("text").alias("text"))
+    bodies = texts.alias("t").join(needed.alias("n"), same_row).groupBy("id").agg(F.first("text").alias("text"), F.first("n").alias("n"))
     bodies = materialize(bodies, "texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -207,7 +229,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     groups = components(links).withColumnRenamed("node", "id")
 
     grouped = materialize(shared.join(groups, "id", "left").select("chunk", "id", F.coalesce("component", "id").alias("component")), "grouped-keys")
-    main = grouped.join(hubs, "chunk").where("id = hub").select("chunk", F.col("component").alias("main"))
+    several = grouped.groupBy("chunk").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    grouped = materialize(grouped.join(several, "chunk", "left_semi"), "open-keys")
+    open_texts = bodies.join(grouped.select("id").distinct(), "id", "left_semi")
+    able = _with_partners(open_texts, shingle_words, least_similarity)
+    grouped = materialize(grouped.join(able, "id", "left_semi"), "open-keys")
+    parts = grouped.groupBy("chunk", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("chunk").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
     outside = grouped.join(main, "chunk").where("component <> main").select("chunk", F.col("id").alias("a"), F.col("component").alias("own"))
     crossing = outside.join(grouped.select("chunk", F.col("id").alias("b"), "component"), "chunk").where("own <> component")
     more = linked(_near(crossing.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), sets))
