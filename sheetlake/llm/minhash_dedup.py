@@ -10,10 +10,17 @@ compared by their full sets.
 
 Links are only needed to tell groups apart. Of the texts with a common key, the
 one that shares most keys with others is their hub, mostly the original of many
-edited copies. Each text is compared with its nearest hub first, and with its
-other hubs if they are still in different groups. That joins large groups by
-about one comparison per text. Then all pairs with a common key that are still
-in different groups are compared.
+edited copies. Each text is compared with its nearest hub first. That joins
+large groups by about one comparison per text.
+
+The texts around a hub that are then in different groups are described by how
+they differ from the text in their middle: the shingles that only they have, and
+those that only the middle has. Two texts of which one is not linked with the
+middle can only be linked with each other if they share many of these
+differences; how many follows from the sizes. So they are joined on their
+differences, rare ones first, and only as far down the list as enough common ones
+could still follow. Heavily edited copies differ from the original in different
+ways, so few of them meet, however many there are.
 """
 
 from __future__ import annotations
@@ -36,8 +43,6 @@ LEAST_SIMILARITY = 80
 CHUNKS = 10
 CHUNK = 6
 PLACES = CHUNKS * CHUNK
-#: Pairs of sets at 80 percent similarity differ in 12 places on average, and one in ten thousand in more than these.
-MOST_DIFFERENT = 24
 SEGMENT = 1 << 18
 SLICE = 1 << 14
 
@@ -150,11 +155,62 @@ def _similar(size: int, least: int) -> Column:
     return similar
 
 
-def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of set numbers with their signatures' distance, if it is small enough."""
-    side = lambda n: sets.select(F.col("id").alias(n), F.col("signature").alias(f"signature_{n}"))
-    measured = pairs.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
-    return measured.select("a", "b", _distance("signature_a", "signature_b").alias("distance")).where(F.col("distance") <= MOST_DIFFERENT)
+def _differences(size: int) -> Column:
+    """How a text's shingles differ from those of its hub: the sizes of both sets, and what only one of them has."""
+
+    @F.arrow_udf("struct<n:bigint,n_hub:bigint,added:array<bigint>,missing:array<bigint>>")
+    def differences(texts: pa.Array, hubs: pa.Array) -> pa.Array:
+        n, n_hub, added, missing = [], [], [], []
+        for text, hub in zip(texts, hubs):
+            x, y = shingle_sets([text.as_py(), hub.as_py()], size)
+            n.append(len(x))
+            n_hub.append(len(y))
+            added.append(np.setdiff1d(x, y, assume_unique=True).view(np.int64))
+            missing.append(np.setdiff1d(y, x, assume_unique=True).view(np.int64))
+        lists = [pa.array(v, pa.list_(pa.int64())) for v in (added, missing)]
+        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(n_hub, pa.int64()), *lists], ["n", "n_hub", "added", "missing"])
+
+    return differences.asNondeterministic()
+
+
+def _middles(around: DataFrame, close: Column) -> DataFrame:
+    """For each hub, that of the texts linked with it which differs least from what most of them have."""
+    near = around.where(close).withColumn("all", F.concat("added", "missing"))
+    often = near.select("hub", F.explode("all").alias("shingle")).groupBy("hub", "shingle").agg(F.count("*").alias("times"))
+    usual = often.join(near.groupBy("hub").agg(F.count("*").alias("texts")), "hub").where("2 * times > texts")
+    usual = usual.groupBy("hub").agg(F.collect_list("shingle").alias("usual"))  # no longer than two texts' differences
+    usual_or_none = F.coalesce("usual", F.array().cast("array<bigint>"))
+    off = F.size(F.array_except("all", usual_or_none)) + F.size(F.array_except(usual_or_none, "all"))
+    middle = F.struct(F.col("id").alias("middle"), F.col("n").alias("n_middle"), F.col("added").alias("m_added"), F.col("missing").alias("m_missing"))
+    return near.join(usual, "hub", "left").groupBy("hub").agg(F.min_by(middle, F.struct(off, "id")).alias("m")).select("hub", "m.*")
+
+
+def _around_middles(around: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) of texts with their hub's middle, and pairs (a, b) of other texts that may be linked.
+
+    With sizes n and m and d differences, two sets are similar enough if
+    ``(100 + least) * d <= (100 - least) * (n + m)``. Two texts with differences
+    d and e from the middle, c of them common, differ in d + e - 2c shingles.
+    """
+    up, down = 100 + least, 100 - least
+    middles = materialize(_middles(around, F.expr(f"{up} * (size(added) + size(missing)) <= {down} * (n + n_hub)")), "middles")
+    added = F.concat(F.array_except("added", "m_added"), F.array_except("m_missing", "missing"))
+    missing = F.concat(F.array_except("m_added", "added"), F.array_except("missing", "m_missing"))
+    # What the middle lacks comes first, since edits seldom add the same; both parts have one order for all texts.
+    ordered = F.concat(F.sort_array(added), F.sort_array(missing))
+    placed = around.join(middles, "hub").where("id <> middle").select("hub", "id", "middle", "n", "n_middle", ordered.alias("differences"))
+    placed = placed.withColumn("d", F.size("differences").cast("long"))
+    placed = materialize(placed.withColumn("linked", F.expr(f"{up} * d <= {down} * (n + n_middle)")), "differences-from-middles")
+
+    def listed(texts: DataFrame, least_common: str, side: str) -> DataFrame:
+        first = texts.withColumn("differences", F.expr(f"slice(differences, 1, cast(greatest(0, d + 1 - ({least_common})) as int))"))
+        return first.select("hub", F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("d").alias(f"d_{side}"), F.posexplode("differences").alias(f"at_{side}", "shingle"))
+
+    outside = listed(placed.where("not linked"), f"ceil(({up} * d - {down} * (n + n_middle)) / {2 * up})", "a")
+    others = listed(placed, f"floor(({up} * d + {down} * (n_middle - n)) / {2 * up}) + 1", "b")
+    enough = F.expr(f"{2 * up} * least(d_a - at_a, d_b - at_b) >= {up} * (d_a + d_b) - {down} * (n_a + n_b)")
+    met = outside.alias("x").join(others.alias("y"), (F.col("x.hub") == F.col("y.hub")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("a") != F.col("b")) & enough)
+    return placed.where("linked").select(F.col("id").alias("a"), F.col("middle").alias("b")), met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, least_similarity: int = LEAST_SIMILARITY) -> DataFrame:
@@ -200,19 +256,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         group = lambda n: F.coalesce(f"group_{n}", n)
         return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(group("a") != group("b")).select("a", "b")
 
-    to_hubs = shared.join(hubs, "chunk").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    to_hubs = materialize(_near(to_hubs, sets), "hub-pairs")
-    links = linked(to_hubs.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b")))
-    links = links.unionByName(linked(apart(to_hubs, components(links))))
+    around = materialize(shared.join(hubs, "chunk").select("hub", "id").distinct(), "hub-pairs")
+    signature = lambda n: sets.select(F.col("id").alias(n), F.col("signature").alias(f"signature_{n}"))
+    measured = around.where("id <> hub").join(signature("id"), "id").join(signature("hub"), "hub")
+    nearest = F.min_by("hub", F.struct(_distance("signature_id", "signature_hub"), "hub"))
+    links = linked(measured.groupBy("id").agg(nearest.alias("b")).withColumnRenamed("id", "a"))
+
+    groups = components(links)
+    grouped = around.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = grouped.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    side = lambda n: bodies.select(F.col("id").alias(n), F.col("text").alias(f"text_{n}"))
+    compared = around.join(split.select("hub"), "hub").join(side("id"), "id").join(side("hub"), "hub")
+    compared = compared.select("hub", "id", _differences(shingle_words)("text_id", "text_hub").alias("of")).select("hub", "id", "of.*")
+    to_middles, candidates = _around_middles(materialize(compared, "differences"), least_similarity)
+    links = links.unionByName(to_middles)
+    links = links.unionByName(linked(apart(candidates, components(links))))
     groups = components(links).withColumnRenamed("node", "id")
 
-    grouped = materialize(shared.join(groups, "id", "left").select("chunk", "id", F.coalesce("component", "id").alias("component")), "grouped-keys")
-    main = grouped.join(hubs, "chunk").where("id = hub").select("chunk", F.col("component").alias("main"))
-    outside = grouped.join(main, "chunk").where("component <> main").select("chunk", F.col("id").alias("a"), F.col("component").alias("own"))
-    crossing = outside.join(grouped.select("chunk", F.col("id").alias("b"), "component"), "chunk").where("own <> component")
-    more = linked(_near(crossing.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), sets))
-    groups = components(links.unionByName(more)).withColumnRenamed("node", "id")
-
     named = sets.join(groups, "id", "left").select("same", "key", F.coalesce("component", "id").alias("component"))
     lowest = named.groupBy("component").agg(F.min("key").alias("component_id"))
     of_set = named.join(lowest, "component").select("same", "component_id", "component")
