@@ -43,6 +43,8 @@ LEAST_SIMILARITY = 80
 CHUNKS = 10
 CHUNK = 6
 PLACES = CHUNKS * CHUNK
+#: So many texts are compared with one copy of their hub's text; larger groups are dealt to several tasks.
+PARTNERS = 200
 SEGMENT = 1 << 18
 SLICE = 1 << 14
 
@@ -213,6 +215,15 @@ def _around_middles(around: DataFrame, least: int) -> tuple[DataFrame, DataFrame
     return placed.where("linked").select(F.col("id").alias("a"), F.col("middle").alias("b")), met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _with_texts(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with both texts. The text of a ``b`` in many pairs is copied, so that no task gets all of them."""
+    side = lambda n: bodies.select(F.col("id").alias(n), F.col("text").alias(f"text_{n}"))
+    parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / PARTNERS).alias("parts"))
+    copies = parts.select("b", F.explode(F.sequence(F.lit(1).cast("long"), "parts")).alias("part")).join(side("b"), "b")
+    dealt = pairs.join(parts, "b").select("a", "b", (F.pmod(F.xxhash64("a"), "parts") + 1).alias("part"))
+    return dealt.join(side("a"), "a").join(copies, ["b", "part"])
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, least_similarity: int = LEAST_SIMILARITY) -> DataFrame:
     """(key, text_key, n_shingles, component_id, component) for each row of ``docs``.
 
@@ -247,8 +258,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     bodies = materialize(bodies, "texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        side = lambda n: bodies.select(F.col("id").alias(n), F.col("text").alias(f"text_{n}"))
-        compared = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+        compared = _with_texts(materialize(pairs.select("a", "b"), "pairs"), bodies)
         return materialize(compared.where(_similar(shingle_words, least_similarity)("text_a", "text_b")).select("a", "b"), "near-pairs")
 
     def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -265,9 +275,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     groups = components(links)
     grouped = around.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = grouped.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    side = lambda n: bodies.select(F.col("id").alias(n), F.col("text").alias(f"text_{n}"))
-    compared = around.join(split.select("hub"), "hub").join(side("id"), "id").join(side("hub"), "hub")
-    compared = compared.select("hub", "id", _differences(shingle_words)("text_id", "text_hub").alias("of")).select("hub", "id", "of.*")
+    unsettled = materialize(around.join(split.select("hub"), "hub").select(F.col("id").alias("a"), F.col("hub").alias("b")), "unsettled")
+    compared = _with_texts(unsettled, bodies).select(F.col("b").alias("hub"), F.col("a").alias("id"), _differences(shingle_words)("text_a", "text_b").alias("of"))
+    compared = compared.select("hub", "id", "of.*")
     to_middles, candidates = _around_middles(materialize(compared, "differences"), least_similarity)
     links = links.unionByName(to_middles)
     links = links.unionByName(linked(apart(candidates, components(links))))
