@@ -157,6 +157,17 @@ def _similar(size: int, least: int) -> Column:
     return similar
 
 
+def _shared_keys(sets: DataFrame) -> DataFrame:
+    """(chunk, id, n) for each key that ``n`` texts, more than one, have in common.
+
+    Spark expects a table to be as small after ``explode`` as before, and would
+    broadcast these many keys, so the join's kind is named.
+    """
+    listed = sets.select("id", F.explode(_chunk_keys("signature")).alias("chunk"))
+    sizes = listed.groupBy("chunk").agg(F.count("*").alias("n")).where("n > 1")
+    return listed.join(sizes.hint("merge"), "chunk")
+
+
 def _differences(size: int) -> Column:
     """How a text's shingles differ from those of its hub: the sizes of both sets, and what only one of them has."""
 
@@ -211,7 +222,7 @@ def _around_middles(around: DataFrame, least: int) -> tuple[DataFrame, DataFrame
     outside = listed(placed.where("not linked"), f"ceil(({up} * d - {down} * (n + n_middle)) / {2 * up})", "a")
     others = listed(placed, f"floor(({up} * d + {down} * (n_middle - n)) / {2 * up}) + 1", "b")
     enough = F.expr(f"{2 * up} * least(d_a - at_a, d_b - at_b) >= {up} * (d_a + d_b) - {down} * (n_a + n_b)")
-    met = outside.alias("x").join(others.alias("y"), (F.col("x.hub") == F.col("y.hub")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("a") != F.col("b")) & enough)
+    met = outside.alias("x").join(others.hint("merge").alias("y"), (F.col("x.hub") == F.col("y.hub")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("a") != F.col("b")) & enough)
     return placed.where("linked").select(F.col("id").alias("a"), F.col("middle").alias("b")), met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -245,9 +256,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     sets = rows.where("n > 0").groupBy("same").agg(first.alias("first"), F.first("signature").alias("signature"))
     sets = materialize(sets.select(F.monotonically_increasing_id().alias("id"), "same", "first.key", "first.text_key", "signature"), "sets")
 
-    listed = sets.select("id", F.explode(_chunk_keys("signature")).alias("chunk"))
-    sizes = listed.groupBy("chunk").agg(F.count("*").alias("n")).where("n > 1")
-    shared = materialize(listed.join(sizes, "chunk"), "shared-keys")
+    shared = materialize(_shared_keys(sets), "shared-keys")
     weights = shared.groupBy("id").agg(F.sum("n").alias("weight"))
     hubs = shared.join(weights, "id").groupBy("chunk").agg(F.max(F.struct("weight", "id")).alias("hub")).select("chunk", "hub.id")
     hubs = materialize(hubs.withColumnRenamed("id", "hub"), "hubs")
