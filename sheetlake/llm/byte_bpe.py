@@ -14,6 +14,7 @@ pieces of neighbouring texts are encoded once.
 from __future__ import annotations
 
 import base64
+import gc
 import math
 import os
 from collections.abc import Iterator
@@ -247,6 +248,8 @@ def encode(docs: DataFrame, rank_file: bytes, text: str = "text", into: str = "t
         encoder = Encoder(Vocabulary(shared.value), split)
         for texts in batches:
             yield pa.array((code for part in _parts(texts) for code in encoder.encode(part)), pa.binary())
+        del encoder
+        gc.collect()  # the vocabulary's caches refer back to it
 
     # Declared non-deterministic so that the optimizer never runs it twice.
     return docs.withColumn(into, ids.asNondeterministic()(F.col(text)))
