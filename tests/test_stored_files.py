@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from sheetlake.operators import layouts, near_copies, records, suggest, typed, versions
 from sheetlake.session import fresh_folder
@@ -48,6 +49,18 @@ def test_typed_tables_open_by_name(spark):
     assert [tuple(r) for r in typed.shared_names(rows).collect()] == [("sales_2024", ["Sales-2024.csv", "sales 2024.csv"])]
 
 
+def test_many_typed_tables_share_folders(spark):
+    made_up = {f"made up {i}.csv": b"n\n%d\n" % i for i in range(600)}
+    rows = file_table(spark, made_up).cache()
+    path = fresh_folder(spark, "typed-tables")
+    typed.write_tables(rows, typed.column_types(rows), path)
+    files = spark.read.parquet(f"{path}/rows").inputFiles()
+    assert len({f.rsplit("/", 1)[0] for f in files}) <= 256
+    assert [typed.open_table(spark, path, f"made_up_{i}").collect()[0].n for i in (0, 417, 599)] == [0, 417, 599]
+    with pytest.raises(AnalysisException):
+        typed.open_table(spark, path, "made_up_600")
+
+
 def test_every_filled_cell_has_one_typed_value(spark):
     rows = file_table(spark, MADE_UP)
     found = typed.typed_cells(rows, typed.column_types(rows)).where("filename = 'Sales-2024.csv'").orderBy("row_number", "position").collect()
