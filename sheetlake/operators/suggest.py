@@ -8,7 +8,7 @@ name with every other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MOST_EDITS = 2
@@ -39,9 +39,11 @@ def closest_names(tokens: DataFrame, names: DataFrame) -> DataFrame:
     # names of a length that no token comes near to need no variants
     lengths = typed.select(F.explode(F.sequence(F.length("typed") - MOST_EDITS, F.length("typed") + MOST_EDITS)).alias("n")).distinct()
     near_length = known.select("known", F.length("known").alias("n")).distinct().join(lengths, "n", "left_semi")
+    # names take little room, but each gives hundreds of variants: without a fixed number of parts a few tasks would make them all
+    near_length = near_length.repartition(4 * names.sparkSession.sparkContext.defaultParallelism)
     left = typed.select("typed").distinct().select("typed", _variants(F.col("typed")).alias("variant"))
     right = near_length.select("known", _variants(F.col("known")).alias("variant"))
     pairs = left.join(right, "variant").select("typed", "known").distinct()
     pairs = pairs.withColumn("distance", F.levenshtein("typed", "known")).where(F.col("distance") <= MOST_EDITS)
-    least = pairs.groupBy("typed").agg(F.min("distance").alias("distance"))
-    return typed.join(pairs.join(least, ["typed", "distance"]), "typed").join(known, "known").select("token", "suggestion", "distance")
+    nearest = pairs.withColumn("least", F.min("distance").over(Window.partitionBy("typed"))).where("distance = least").drop("least")
+    return typed.join(nearest, "typed").join(known, "known").select("token", "suggestion", "distance")

@@ -162,3 +162,10 @@ def test_suggestions_equal_a_search_through_all_names(spark):
     found = suggest.closest_names(spark.createDataFrame([(t,) for t in tokens], "token string"), spark.createDataFrame([(n,) for n in names], "name string"))
     assert {tuple(r) for r in found.collect()} == expected
     assert found.count() == len(expected)
+
+
+def test_near_names_are_searched_once(spark):
+    tokens, names = spark.createDataFrame([("custmer",)], "token string"), spark.createDataFrame([("customer",), ("cluster",)], "name string")
+    found = suggest.closest_names(tokens, names)
+    assert [tuple(r) for r in found.collect()] == [("custmer", "customer", 1)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate ") == 3  # lengths, and variants of each side
