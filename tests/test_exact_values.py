@@ -98,3 +98,17 @@ def test_texts_like_markers_survive_an_export(spark):
     table, path = spark.createDataFrame(rows, "text string"), fresh_folder(spark, "export")
     export.export(table, path, "csv")
     assert sorted(tuple(r) for r in export.read_back(spark, path, "csv", table.schema).collect()) == sorted(rows)
+
+
+def test_a_profile_keeps_only_counts_of_different_values(spark):
+    table = spark.createDataFrame([(9007199254740993, 0.1, "7"), (2, -1e300, "10"), (2, None, None)], "id bigint, price double, code string")
+    table = table.withColumn("fee", F.lit("1.50").cast("decimal(5,2)"))
+    found = profile.profile_tables({"t": table})
+    rows = {r.column_name: (r.n_rows, r.n_nulls, r.n_distinct, r.min_value, r.max_value, r.mean) for r in found.collect()}
+    assert rows == {
+        "id": (3, 0, 2, "2", "9007199254740993", (float(9007199254740993) + 4) / 3),
+        "price": (3, 1, 2, "-1.0E300", "0.1", -5e299),
+        "code": (3, 1, 2, "10", "7", None),
+        "fee": (3, 0, 1, "1.50", "1.50", None),
+    }
+    assert "first(" not in found._jdf.queryExecution().optimizedPlan().toString()
