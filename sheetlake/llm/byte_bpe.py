@@ -215,16 +215,17 @@ class Encoder:
         return [b"".join(map(codes.__getitem__, f)) for f in found]
 
 
-def _parts(texts: pa.Array) -> Iterator[list[str]]:
-    """A batch's texts in groups of about PART characters, which bounds the memory for their pieces."""
+def _parts(values: pa.Array, empty: str | bytes = "") -> Iterator[list]:
+    """A batch's texts or binaries in groups of about PART characters or bytes, which bounds the memory for their pieces and results."""
     part, size = [], 0
-    for text in texts:
-        part.append(text.as_py() or "")
+    for value in values:
+        part.append(value.as_py() or empty)
         size += len(part[-1])
         if size >= PART:
             yield part
             part, size = [], 0
-    yield part
+    if part:
+        yield part
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -247,9 +248,11 @@ def encode(docs: DataFrame, rank_file: bytes, text: str = "text", into: str = "t
         # made anew for each task, so that workers keep nothing of it afterwards
         encoder = Encoder(Vocabulary(shared.value), split)
         for texts in batches:
-            yield pa.array((code for part in _parts(texts) for code in encoder.encode(part)), pa.binary())
+            for part in _parts(texts):
+                yield pa.array(encoder.encode(part), pa.binary())
         del encoder
         gc.collect()  # the vocabulary's caches refer back to it
+        pa.default_memory_pool().release_unused()
 
     # Declared non-deterministic so that the optimizer never runs it twice.
     return docs.withColumn(into, ids.asNondeterministic()(F.col(text)))
@@ -264,6 +267,8 @@ def decode(docs: DataFrame, rank_file: bytes, tokens: str = "tokens", into: str
     def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {rank: token for token, rank in read_tokens(shared.value)}.__getitem__
         for packed in batches:
-            yield pa.array([b"".join(map(token, np.frombuffer(p.as_py() or b"", ID).tolist())) for p in packed], pa.binary())
+            for part in _parts(packed, b""):
+                yield pa.array([b"".join(map(token, np.frombuffer(p, ID).tolist())) for p in part], pa.binary())
+        pa.default_memory_pool().release_unused()
 
     return docs.withColumn(into, data.asNondeterministic()(F.col(tokens)))

@@ -9,6 +9,7 @@ curve fitted on other labelled texts than those in the dictionaries.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,9 +55,11 @@ def _compressors(good: bytes, bad: bytes) -> list[zstandard.ZstdCompressor]:
 
 def _features(texts: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
     """Per text: normalised difference, ratio without and with the bad dictionary, and length; logarithms but for the first."""
-    data = [(t.as_py() or "").encode() for t in texts]
-    plain, good, bad = (np.array([len(c.compress(d)) for d in data], float) for c in compressors)
-    length = np.array([len(d) for d in data], float) + 20
+    sizes = np.empty((len(texts), 1 + len(compressors)))
+    for row, text in zip(sizes, texts):  # one text at a time, since a batch can be large
+        data = (text.as_py() or "").encode()
+        row[:] = [len(data) + 20, *(len(c.compress(data)) for c in compressors)]
+    length, plain, good, bad = sizes.T
     return np.column_stack([(good - bad) / np.maximum(good, bad), np.log(plain / length), np.log(bad / length), np.log(length)])
 
 
@@ -117,9 +120,12 @@ def score(docs: DataFrame, model: Model, text: str = "text", into: str = "score"
     ship_package(docs.sparkSession)
 
     @F.arrow_udf("double")
-    def scored(texts: pa.Array) -> pa.Array:
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         *weights, constant = model.weights
-        x = _features(texts, _compressors(model.good, model.bad)) @ np.array(weights) + constant if len(texts) else np.zeros(0)
-        return pa.array(1 / (1 + np.exp(-np.clip(x, -30, 30))))
+        compressors = _compressors(model.good, model.bad)
+        for texts in batches:
+            x = _features(texts, compressors) @ np.array(weights) + constant
+            yield pa.array(1 / (1 + np.exp(-np.clip(x, -30, 30))))
+        pa.default_memory_pool().release_unused()
 
     return docs.withColumn(into, scored.asNondeterministic()(F.col(text)))

@@ -1,5 +1,9 @@
 """The quality score tells held-out good texts from bad ones and stands odd training tables."""
 
+import tracemalloc
+
+import pyarrow as pa
+
 from sheetlake.llm import compression_quality
 from tests.llm.samples import ODD, documents, prose
 
@@ -25,3 +29,15 @@ def test_missing_labels(spark):
     for rows, low, high in ([], 0.49, 0.51), ([(903, 1)], 0.9, 1.0):
         model = compression_quality.fit(docs, spark.createDataFrame(rows, "doc_id bigint, quality int"))
         assert all(low <= r.score <= high for r in compression_quality.score(docs, model).collect())
+
+
+def test_long_texts_are_measured_one_at_a_time():
+    text = prose(1, 20_000)
+    texts = pa.array([text] * 40)
+    compressors = compression_quality._compressors(b"", b"")
+    tracemalloc.start()
+    found = compression_quality._features(texts, compressors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.shape == (40, compression_quality.N_FEATURES)
+    assert peak < 10 * len(text)
