@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from sheetlake.operators import composite_keys, dependencies, records
 
 
@@ -43,6 +45,18 @@ def test_equals_a_search_through_all_sets(spark):
     assert dependencies.keys_and_dependencies(rows, sizes.limit(0)).collect() == []
 
 
+def test_a_large_table_is_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "VALUES_PER_TASK", 40)
+    rows = spark.createDataFrame([("t", [str(i), str(i % 7), "same"]) for i in range(400)], "table string, values array<string>")
+    wanted = spark.createDataFrame([("t", 400, [[0], [0, 1]])], "table string, n long, sets array<array<int>>")
+    per_task = [r["count"] for r in dependencies._set_values(rows, wanted).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 800
+    assert max(per_task) < 300
+    sizes = spark.createDataFrame([("t", [0, 1, 2], 400)], "table string, columns array<int>, n long")
+    found = dependencies.keys_and_dependencies(rows, sizes).collect()
+    assert {(tuple(r.columns), r.dependent) for r in found} == {((0,), None), ((), 2)}
+
+
 def test_a_key_of_two_columns_links_files(spark):
     months = [f"2024-{m:02}" for m in range(1, 5)]
     target = "branch,month,goal\n" + "".join(f"{b},{m},{5 if b == 'x' else 7}\n" for b in "xyz" for m in months)
