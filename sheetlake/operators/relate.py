@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, ShortType, StringType
 
+from ..functions import names
 from ..session import materialize
+from .column_links import column_links
 
 CANDIDATE_COLUMNS = ["left_table", "left_column", "right_table", "right_column",
                      "distinct_left", "overlap", "containment", "name_match"]
@@ -97,10 +99,27 @@ def inclusion_candidates(cell_rows: DataFrame) -> DataFrame:
                       name_match(F.col("left_column"), F.col("right_column")).alias("name_match"))
 
 
+def column_candidates(cell_rows: DataFrame) -> DataFrame:
+    """The pairs of :func:`inclusion_candidates` summed up per left column, for too many tables to list all pairs.
+
+    Every column with values has a row: its number of candidates (``n_links``),
+    how many of them hold all its values (``n_whole``), the best candidate with
+    its :data:`CANDIDATE_COLUMNS` (null without one), and the first column with
+    the same values (``same_table``, ``same_column``).
+    """
+    values = (cell_rows.groupBy("table", "column", F.struct("family", "value").alias("value"))
+              .agg(F.count(F.lit(1)).alias("mult")).withColumn("asked", F.lit(True)))
+    values = materialize(values, "value-sets")
+    size = F.count(F.lit(1))
+    columns = values.groupBy("table", "column").agg(size.alias("size"), size.alias("n_asked"), (F.max("mult") == 1).alias("linkable"))
+    return column_links(values, columns).select(
+        "left_table", "left_column", "right_table", "right_column", F.col("size").alias("distinct_left"), F.col("n_found").alias("overlap"),
+        (F.col("n_found") / F.col("size")).alias("containment"), "name_match", "n_links", "n_whole", "same_table", "same_column")
+
+
 def name_match(left, right) -> F.Column:
     """Equal names, or equal after dropping a leading one-letter prefix and '_'."""
-    strip = lambda c: F.regexp_replace(c, r"^[A-Za-z]_", "")
-    return (left == right) | (strip(left) == strip(right))
+    return names.bare_name(left) == names.bare_name(right)
 
 
 def key_edges(candidates: DataFrame, min_containment: float = 0.5) -> DataFrame:

@@ -4,8 +4,10 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from sheetlake.operators import column_links, relate
 from sheetlake.plans import lake
 from tests import brute
 from tests.conftest import data_root
@@ -29,26 +31,48 @@ def strip(s):
     return re.sub(r"^[A-Za-z]_", "", s)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_join_candidates_catalog(spark, folder):
-    cells, _ = brute.catalog_rows(d(folder))
-    vals = column_values(cells)
-    sets = {k: set(v) for k, v in vals.items()}
-    unique = {k: len(v) == len(set(v)) for k, v in vals.items()}
+def partners(sets, linkable):
+    """Per column: {column of another file that shares values: how many}."""
     index = defaultdict(set)
     for k, s in sets.items():
         for v in s:
             index[v].add(k)
-    overlap = Counter()
+    overlap = {k: Counter() for k in sets}
     for holders in index.values():
         for a in holders:
             for b in holders:
-                if a[0] != b[0] and unique[b]:
-                    overlap[(a, b)] += 1
-    exp = {(a[0], a[1], b[0], b[1]): (len(sets[a]), n, a[1] == b[1] or strip(a[1]) == strip(b[1]))
-           for (a, b), n in overlap.items()}
-    got = {(r.left_file, r.left_column, r.right_file, r.right_column): (r.distinct_left, r.overlap, r.name_match)
-           for r in lake.join_candidates_catalog(spark, d(folder)).collect()}
+                if a[0] != b[0] and linkable(b):
+                    overlap[a][b] += 1
+    return overlap
+
+
+def first_equal(sets):
+    first = {}
+    for k in sorted(sets, key=lambda k: (k[0].encode(), k[1].encode())):
+        first.setdefault(frozenset(sets[k]), k)
+    return {k: first[frozenset(s)] for k, s in sets.items()}
+
+
+def best(a, found):
+    """The partner with most values, then one of matching name, then the first by name."""
+    return min(found, key=lambda b: (-found[b], strip(a[1]) != strip(b[1]), b[0].encode(), b[1].encode()), default=(None, None))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_join_candidates_catalog(spark, folder):
+    cells, _ = brute.catalog_rows(d(folder))
+    vals = column_values(cells)
+    sets = {k: set(v) for k, v in vals.items()}
+    unique = {k: len(v) == len(set(v)) for k, v in vals.items()}
+    same, exp = first_equal(sets), {}
+    for a, found in partners(sets, unique.get).items():
+        b = best(a, found)
+        match = strip(a[1]) == strip(b[1]) if found else None
+        exp[a] = (len(sets[a]), len(found), sum(n == len(sets[a]) for n in found.values()), b, found[b], found[b] / len(sets[a]), match, same[a])
+    rows = lake.join_candidates_catalog(spark, d(folder)).collect()
+    got = {(r.left_file, r.left_column): (r.distinct_left, r.n_links, r.n_whole, (r.right_file, r.right_column), r.overlap, r.containment, r.name_match,
+                                          (r.same_file, r.same_column)) for r in rows}
+    assert len(rows) == len(got)
     assert got == exp
 
 
@@ -75,6 +99,32 @@ def test_approx_join_containment(spark, folder):
         assert abs(est - exact) <= 0.1 + 0.05 * exact, (a, b, est, exact)
 
 
+def test_links_do_not_depend_on_blocks_and_steps(spark, monkeypatch):
+    values = {(f"f{i}", c): {str(v) for v in range(i % 5, 40, 1 + i % 3 + k)} for i in range(12) for k, c in enumerate(("id", "c_id", "n"))}
+    rows = spark.createDataFrame([(t, c, v) for (t, c), vs in values.items() for v in vs], "table string, column string, value string")
+    whole = sorted(map(str, relate.column_candidates(relate.long_cells(rows)).collect()))
+    assert len(whole) == len(values)
+    pairs = _compared(values)
+    monkeypatch.setattr(column_links, "BLOCK_VALUES", 150)
+    assert sorted(map(str, relate.column_candidates(relate.long_cells(rows)).collect())) == whole
+    assert pairs(column_links.STEP) == pairs(50) == pairs(1)
+
+
+def _compared(values):
+    """The links within one block, for a given number of values per step."""
+    import pandas as pd
+    number = {v: i for i, v in enumerate(sorted(set().union(*values.values())))}
+    held = [np.array(sorted(number[v] for v in s)) for s in values.values()]
+    block = pd.DataFrame({"id": range(len(held)), "table_id": [i // 3 for i in range(len(held))], "name_id": 0, "size": [len(h) for h in held],
+                          "n_asked": [len(h) for h in held], "linkable": True, "held": held, "asked": held})
+
+    def run(step):
+        with pytest.MonkeyPatch.context() as m:
+            m.setattr(column_links, "STEP", step)
+            return sorted(column_links._compare(block, block).itertuples(index=False, name=None))
+    return run
+
+
 def infer(values):
     if not values:
         return "string"
