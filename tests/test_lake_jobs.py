@@ -80,23 +80,16 @@ def test_join_candidates_catalog(spark, folder):
 def test_approx_join_containment(spark, folder):
     cells, _ = brute.catalog_rows(d(folder), kinds=(".csv",))
     sets = {k: set(v) for k, v in column_values(cells).items()}
-    index = defaultdict(set)
-    for k, s in sets.items():
-        for v in s:
-            index[v].add(k)
-    overlap = Counter()
-    for holders in index.values():
-        for a in holders:
-            for b in holders:
-                if a[0] != b[0]:
-                    overlap[(a, b)] += 1
-    got = {((r.left_file, r.left_column), (r.right_file, r.right_column)): r
-           for r in lake.approx_join_containment(spark, d(folder)).collect()}
-    assert set(got) <= set(overlap)
-    for (a, b), n in overlap.items():
-        exact = n / len(sets[a])
-        est = got[(a, b)].containment_est if (a, b) in got else 0.0
-        assert abs(est - exact) <= 0.1 + 0.05 * exact, (a, b, est, exact)
+    overlap = partners(sets, lambda b: True)
+    rows = lake.approx_join_containment(spark, d(folder)).collect()
+    got = {(r.left_file, r.left_column): r for r in rows}
+    assert len(rows) == len(got)
+    assert set(got) == set(overlap)
+    for a, found in overlap.items():
+        exact = max(found.values(), default=0) / len(sets[a])
+        assert abs(got[a].containment_est - exact) <= 0.1 + 0.05 * exact, (a, got[a], exact)
+        if len(sets[a]) < 4000:  # not sampled
+            assert (got[a].n_links, (got[a].right_file, got[a].right_column)) == (len(found), best(a, found))
 
 
 def test_links_do_not_depend_on_blocks_and_steps(spark, monkeypatch):
