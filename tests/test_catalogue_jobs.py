@@ -4,7 +4,9 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from sheetlake.operators import rows as row_ops
 from sheetlake.plans import catalog, tables, uploads
 from tests import brute
 from tests.conftest import data_root
@@ -183,6 +185,18 @@ def test_views_registered_per_table_name(spark):
     assert checked > 0
 
 
+def test_many_views_take_few_statements(spark, monkeypatch):
+    rows = spark.range(120).select(
+        F.explode(F.array(F.lit("column"), F.lit("cell"))).alias("kind"), F.concat(F.lit("many "), "id", F.lit(".csv")).alias("filename"), F.col("id").alias("submission_id"),
+        F.lit(1).cast("long").alias("row_number"), F.lit(1).alias("position"), F.lit("a`;b").alias("column_name"), F.col("id").cast("string").alias("value"))
+    files = rows.select("filename", F.concat(F.lit("many;`"), "submission_id").alias("table_name")).distinct()
+    sent, sql = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: sent.append(text) or sql(text))
+    assert row_ops.register_views(spark, files, rows).where("registered").count() == 120
+    assert len(sent) <= 3
+    assert [r.asDict() for r in sql("select * from `many;``77`").collect()] == [{"a`;b": "77"}]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_unreadable_files_and_size_by_kind(spark, folder):
     cat = brute.catalog(d(folder))
