file_version_changes: work out versions once and shuffle rows less

Symptom: file_version_changes wrote 282 MB and read 312 MB of shuffle data for 0.08 GB of input.
Evidence: The plan looked up each upload's previous version three times, and all data rows were shuffled once to be counted and again to meet their version.
Fix: Write the readable versions and their links to the previous ones once, and join the rows directly; equal rows are counted afterwards, together with those of the other version.
Effect: at 1 GB of input CPU 1543 -> 1438 s, shuffle 3.18 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.13 GB, longest task 71 -> 80 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 7128 -> 6461 s, shuffle 20.11 -> 13.54 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 6.80 GB, longest task 65 -> 80 s, peak JVM execution memory of a task 805 -> 713 MB; with hot keys, at 1 GB of input CPU 1337 -> 1276 s, shuffle 2.94 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.09 GB, longest task 60 -> 68 s, peak JVM execution memory of a task 373 -> 340 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 ORDER = ["event_ts", "seq", "event_id"]
 
 
@@ -27,15 +29,15 @@ def row_changes(versions: DataFrame, rows: DataFrame) -> DataFrame:
 
     ``versions`` is ``(event_id, filename, submission_id, event_ts, seq)`` and ``rows`` is
     ``(filename, submission_id, row)``. Equal rows match one to one. Each version's
-    row counts are used twice, for itself and for the next one, and never compared
-    pair by pair.
+    rows are used twice, for itself and for the next one, and never compared
+    pair by pair. Equal rows are only counted once they are with their version; to count
+    them before would shuffle all rows once more.
     """
-    linked = with_previous(versions).where("previous is not null")
+    linked = materialize(with_previous(materialize(versions, "readable-versions")).where("previous is not null"), "linked-versions")
     now = linked.select("event_id", "filename", "submission_id", F.lit(1).alias("sign"))
     before = linked.select("event_id", "filename", F.col("previous.submission_id").alias("submission_id"), F.lit(-1).alias("sign"))
-    counts = rows.groupBy("filename", "submission_id", "row").agg(F.count("*").alias("n"))
-    used = now.unionByName(before).join(counts, ["filename", "submission_id"])
-    per_row = used.groupBy("event_id", "row").agg(F.sum(F.when(F.col("sign") > 0, F.col("n")).otherwise(0)).alias("n_rows"), F.sum(F.col("sign") * F.col("n")).alias("more"))
+    used = now.unionByName(before).join(rows.select("filename", "submission_id", "row"), ["filename", "submission_id"])
+    per_row = used.groupBy("event_id", "row").agg(F.count_if(F.col("sign") > 0).alias("n_rows"), F.sum("sign").alias("more"))
     total = per_row.groupBy("event_id").agg(
         F.sum("n_rows").alias("n_rows"), F.sum(F.greatest("more", F.lit(0))).alias("n_added"), F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("n_removed"))
     none = F.lit(0).cast("long")

@@ -3,6 +3,7 @@
 import datetime as dt
 import io
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -140,6 +141,25 @@ def test_version_changes_equal_multiset_differences(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+VERSIONS = "event_id long, filename string, submission_id long, event_ts timestamp_ntz, seq long"
+VERSION_ROWS = "filename string, submission_id long, row string"
+
+
+def test_each_row_of_a_version_is_shuffled_once_to_its_version_and_once_to_equal_rows(spark):
+    found = versions.row_changes(spark.createDataFrame([], VERSIONS), spark.createDataFrame([], VERSION_ROWS))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", found._jdf.queryExecution().executedPlan().toString())
+    assert len(shuffles) <= 5 and sum("row#" in keys for keys in shuffles) == 1
+
+
+def test_version_changes_with_missing_keys_and_repeated_versions(spark):
+    day = dt.datetime(2024, 1, 1)
+    events = [(1, "a", 1, day, 1), (2, "a", 2, day, 2), (2, "a", 2, day, 2), (3, "a", None, day, 3), (4, "a", 1, day, 4), (5, None, 1, day, 1), (6, None, 2, day, 2), (7, "a", 9, day, 7)]
+    rows = [("a", 1, "x"), ("a", 1, None), ("a", 1, None), ("a", 2, "x"), ("a", 2, "x"), ("a", None, "x"), (None, 1, "x"), (None, 2, "y")]
+    found = versions.row_changes(spark.createDataFrame(events, VERSIONS), spark.createDataFrame(rows, VERSION_ROWS))
+    expected = [(2, "a", 1, 4, 1, 2), (2, "a", 2, 4, 1, 2), (3, "a", 2, 0, 0, 2), (4, "a", 3, 3, 3, 0), (7, "a", 4, 0, 0, 3)]
+    assert sorted(tuple(r) for r in found.collect()) == expected
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
