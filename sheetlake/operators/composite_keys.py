@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -14,10 +14,10 @@ def _filled(value: F.Column) -> F.Column:
     return F.coalesce(F.trim(value) != "", F.lit(False))
 
 
-def composite_keys(rows: DataFrame) -> DataFrame:
+def composite_keys(rows: DataFrame, names: DataFrame) -> DataFrame:
     """``(filename, columns)``: the smallest keys of two and more columns without blanks, as names in order of their characters.
 
-    ``rows`` are file records. A file with a repeated row has no key.
+    ``rows`` are file records and ``names`` their headers, ``(filename, names)``. A file with a repeated row has no key.
     """
     data = records.data_rows(rows).select(F.col("filename").alias("table"), "columns", "values")
     cells = data.select("table", F.posexplode("values").alias("at", "value"))
@@ -27,8 +27,13 @@ def composite_keys(rows: DataFrame) -> DataFrame:
     different = data.drop("columns").join(tables, "table").select("table", "n", values_at(F.col("columns")).alias("value")).distinct().groupBy("table", "n").agg(F.count("*").alias("d"))
     tables = materialize(tables.join(different.where("d = n").select("table"), "table", "left_semi"), "keyed-files")
     found = keys_and_dependencies(data.select("table", "values"), tables).where((F.size("columns") > 1) & F.col("dependent").isNull())
-    names = records.headers(rows).select(F.col("filename").alias("table"), F.col("columns").alias("names"))
-    return found.join(names, "table").select(F.col("table").alias("filename"), F.array_sort(F.transform("columns", lambda i: F.get("names", i))).alias("columns"))
+    return found.withColumnRenamed("table", "filename").join(names, "filename").select("filename", F.array_sort(F.transform("columns", lambda i: F.get("names", i))).alias("columns"))
+
+
+def _combinations(data: DataFrame, holders: DataFrame) -> DataFrame:
+    """``(filename, set, value)``: the different values without blanks that files have in a set of columns, which lie at ``places``."""
+    whole = F.forall("places", lambda i: _filled(F.get("values", i)))
+    return data.join(holders, "filename").where(whole).select("filename", "set", values_at(F.col("places")).alias("value")).distinct()
 
 
 def composite_references(rows: DataFrame, least_percent: int = 90) -> DataFrame:
@@ -36,19 +41,24 @@ def composite_references(rows: DataFrame, least_percent: int = 90) -> DataFrame:
 
     A file refers to a key if it has all its columns, by name, at least two different
     combinations without blanks in them, and ``least_percent`` of these in the key.
+    Sets of columns are numbered, so that their names don't go along with each combination.
     """
-    keys = materialize(composite_keys(rows), "composite-keys")
-    wanted = keys.select("columns").distinct()
-    holders = records.headers(rows).select("filename", F.col("columns").alias("names"), F.explode("columns").alias("name"))
-    holders = holders.join(wanted.withColumn("name", F.get("columns", F.lit(0))), "name").where(F.size(F.array_except("columns", "names")) == 0)
-    holders = holders.select("filename", "columns", F.transform("columns", lambda c: (F.array_position("names", c) - 1).cast("int")).alias("places"))
-    data = records.data_rows(rows).select("filename", "values").join(holders, "filename")
-    whole = F.forall("places", lambda i: _filled(F.get("values", i)))
-    combined = materialize(data.where(whole).select("filename", "columns", values_at(F.col("places")).alias("value")).distinct(), "column-combinations")
-
-    sizes = combined.groupBy("filename", "columns").agg(F.count("*").alias("distinct_left")).where("distinct_left > 1")
-    left = combined.join(sizes, ["filename", "columns"]).withColumnRenamed("filename", "left_file")
-    right = combined.join(keys, ["filename", "columns"]).withColumnRenamed("filename", "right_file")
-    both = left.join(right, ["columns", "value"]).where("left_file <> right_file")
-    shared = both.groupBy("left_file", "right_file", "columns", "distinct_left").agg(F.count("*").alias("overlap"))
-    return shared.where(100 * F.col("overlap") >= least_percent * F.col("distinct_left")).withColumn("containment", F.col("overlap") / F.col("distinct_left"))
+    names = materialize(records.headers(rows).select("filename", F.col("columns").alias("names")), "headers")
+    keys = materialize(composite_keys(rows, names), "composite-keys")
+    sets = materialize(keys.select("columns").distinct().withColumn("set", F.monotonically_increasing_id()), "key-columns")
+    keys = keys.join(sets, "columns").select("filename", "set")
+    holders = names.withColumn("name", F.explode("names"))
+    holders = holders.join(sets.withColumn("name", F.get("columns", F.lit(0))), "name").where(F.size(F.array_except("columns", "names")) == 0)
+    holders = holders.select("filename", "set", F.transform("columns", lambda c: (F.array_position("names", c) - 1).cast("int")).alias("places"))
+    data = records.data_rows(rows).select("filename", "values")
+
+    left = _combinations(data, holders).withColumnRenamed("filename", "left_file")
+    right = _combinations(data, holders.join(keys, ["filename", "set"], "left_semi")).join(keys, ["filename", "set"]).withColumnRenamed("filename", "right_file")
+    # each combination of a left file also meets one row without a right file, and these count the file's combinations
+    right = right.groupingSets([["set", "value", "right_file"], ["set", "value"]], "set", "value", "right_file").agg(F.count("*").alias("times"))
+    times = F.when(F.col("right_file").isNull(), 1).otherwise(F.col("times"))
+    counts = left.join(right, ["set", "value"], "left").groupBy("left_file", "set", "right_file").agg(F.sum(times).alias("overlap"))
+    alone = F.when(F.col("right_file").isNull(), F.col("overlap"))
+    shared = counts.withColumn("distinct_left", F.max(alone).over(Window.partitionBy("left_file", "set"))).where("distinct_left > 1 and left_file <> right_file")
+    shared = shared.where(100 * F.col("overlap") >= least_percent * F.col("distinct_left")).join(sets, "set")
+    return shared.select("left_file", "right_file", "columns", "distinct_left", "overlap", (F.col("overlap") / F.col("distinct_left")).alias("containment"))

@@ -1,6 +1,7 @@
 """Keys and dependencies of small made-up tables against a search through all column sets."""
 
 import random
+import re
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -76,3 +77,26 @@ def test_a_key_of_two_columns_links_files(spark):
     expected = {("visits.csv", "targets.csv", 8, 8), ("repeated.csv", "targets.csv", 12, 12), ("blank.csv", "targets.csv", 12, 12)}
     assert {(r.left_file, r.right_file, r.distinct_left, r.overlap) for r in found.collect() if r.columns == key and r.right_file == "targets.csv"} == expected
     assert {r.right_file for r in found.collect()} == {"targets.csv"}
+
+
+RECORDS = "filename string, columns array<string>, row_number long, values array<string>, submission_id long"
+
+
+def test_values_of_column_sets_are_not_stored_to_be_read_again(spark, monkeypatch):
+    read, headers = [], records.headers
+    monkeypatch.setattr(records, "headers", lambda rows: read.append(1) or headers(rows))
+    plan = composite_keys.composite_references(spark.createDataFrame([], RECORDS))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(read) == 1
+    assert not re.findall(r"Relation \[.*\bvalue#", plan)
+
+
+def test_references_with_nulls_and_with_files_of_one_name(spark):
+    names = ["a", "b"]
+    pairs = [["x", "1"], ["x", "2"], ["y", "1"], ["y", "2"]]
+    files = {"key": pairs, "refers": pairs[:3] * 2 + [[None, "1"], [" ", "2"]], "one": pairs[:1] * 3, "twice": [["x", "1"], ["x", "2"], ["y", "1"]], None: pairs}
+    rows = [(f, names, i, values, 1) for f, found in files.items() for i, values in [(None, None), *enumerate(found, 1)]]
+    rows.append(("twice", names, None, None, 2))
+    found = composite_keys.composite_references(spark.createDataFrame(rows, RECORDS))
+    # a file whose header comes twice counts twice as a key
+    expected = [("key", "twice", 4, 6), ("refers", "key", 3, 3), ("refers", "twice", 3, 6), ("twice", "key", 3, 3)]
+    assert sorted((r.left_file, r.right_file, r.distinct_left, r.overlap) for r in found.collect()) == expected
