op12_phrase_collocations: write the words of a phrase fewer times

Symptom: The data shuffled by op12_phrase_collocations grew faster than the texts, from 554 MB at 0.10 GB to 3616 MB at 0.51 GB.
Evidence: Each task wrote the words of every frequent phrase it met. Larger inputs have more frequent phrases and more tasks that meet them: 29 million rows (951 MB) for 1.7 million phrases at 0.51 GB.
Fix: Look for all frequent phrases in an eighth of the texts, and in the other texts only for those still missing.
Effect: at 0.6 GB of input CPU 1044 -> 1066 s, shuffle 3.65 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 3.50 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 10570 -> 7534 s, shuffle 50.23 -> 38.36 GB, spill 18.42 -> 0.00 GB, read 30.73 -> 37.29 GB, longest task 80 -> 37 s, peak JVM execution memory of a task 1443 -> 1443 MB; with hot keys, at 0.6 GB of input CPU 523 -> 527 s, shuffle 0.78 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.03 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -6,7 +6,9 @@ ones takes a few readings of the texts:
 1. Phrases are counted by a 64-bit hash, first single words and pairs, then
    longer ones whose parts are frequent. A hash that several phrases share only
    counts too high, so no frequent phrase is missed.
-2. The phrases behind the frequent hashes, the candidates, are written out.
+2. The phrases behind the frequent hashes, the candidates, are written out. A small
+   share of the texts holds most of them; in the other texts only those still missing
+   are looked for, since each task that meets a phrase writes it once more.
 3. A double-array trie of the candidates is broadcast. All places of a text move
    through it at the same time, one level after the other, and each phrase that
    a place arrives at is counted.
@@ -36,6 +38,8 @@ CONTAINED_PERCENT = 50
 TOP_PHRASES = 2000
 NO_LANG = "und"
 TRIE_PHRASES = 2_000_000
+#: One of so many texts is searched for the words of all frequent phrases, the others for those of the phrases left.
+NAMED_FIRST = 8
 #: Bytes of text whose words are held in memory at once.
 PART = 1 << 21
 #: Bits of the table that tells which hashes are frequent.
@@ -255,6 +259,19 @@ def _counts(hashes: np.ndarray | pa.Array, n: np.ndarray | list[int], langs: lis
     return pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(n, pa.int64()), langs], ["hash", "n", "lang"])
 
 
+def _names(texts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The ``frequent`` phrases with their languages and words."""
+
+    def named(part: DataFrame, wanted: DataFrame) -> DataFrame:
+        table = part.sparkSession.sparkContext.broadcast(_filter_table(wanted))
+        return materialize(part.mapInArrow(_namer(table), NAMED).distinct().join(wanted, "hash"), "phrases")
+
+    first = F.pmod(F.xxhash64("text"), F.lit(NAMED_FIRST)) == 0
+    most = named(texts.where(first), frequent)
+    left = materialize(frequent.join(most, "hash", "left_anti"), "phrases-left")
+    return most.unionByName(named(texts.where(~first), left))
+
+
 def _lowest_band(frequent: DataFrame) -> int:
     """The least band from which on all phrases together fit in the trie."""
     room, lowest = TRIE_PHRASES, 1 << 10
@@ -277,8 +294,7 @@ def _phrase_counts(texts: DataFrame) -> DataFrame:
         shorter = share(_filter_table(hashed))
         frequent = hashed if frequent is None else frequent.unionByName(hashed)
 
-    names = texts.mapInArrow(_namer(share(_filter_table(frequent))), NAMED).distinct()
-    names = materialize(names.join(frequent, "hash"), "phrases")
+    names = _names(texts, frequent)
     lowest = _lowest_band(frequent)
     rest = frequent.where(F.col("band") < lowest)
     beyond = None if rest.isEmpty() else share(_filter_table(rest))

@@ -75,3 +75,23 @@ def test_trie_holds_exactly_its_phrases():
         for i in range(len(text.hashes) - size + 1):
             key = tuple(text.hashes[i : i + size].tolist()) if text.pieces[i] == text.pieces[i + size - 1] else None
             assert met.get((size, i)) == numbers.get(key)
+
+
+def test_few_tasks_write_the_words_of_a_phrase_that_all_of_them_hold(spark, monkeypatch):
+    written, namer = spark.sparkContext.accumulator(0), co._namer
+
+    def counted(wanted):
+        name = namer(wanted)
+
+        def count(batches):
+            for batch in name(batches):
+                written.add(batch.num_rows)
+                yield batch
+
+        return count
+
+    monkeypatch.setattr(co, "_namer", counted)
+    rows = [("en", f"red green blue, {i}") for i in range(64)]
+    found = co.collocations(table(spark, rows).repartition(64))
+    assert {tuple(r) for r in found.collect()} == expected(rows, co.TOP_PHRASES)
+    assert 6 <= written.value < 3 * 64  # six phrases, in each of 64 tasks
